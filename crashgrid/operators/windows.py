@@ -30,13 +30,16 @@ def with_lateness(readings: DataFrame, delay: str = "10 minutes", column: str =
     return readings.withWatermark(column, delay)
 
 
-def _finish(agg: DataFrame, columns: list[str], zone: str) -> DataFrame:
+def _finish(agg: DataFrame, columns: list[str], zone: str, keep_window: bool = False) -> DataFrame:
     flat = agg.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    return flat.withColumns(local_calendar(F.col("window_start"), zone)).select(*columns)
+    out = flat.withColumns(local_calendar(F.col("window_start"), zone))
+    # Streams keep the event-time ``window`` struct: it carries the watermark, so
+    # a later stream-stream join on it can evict its state.
+    return out.select(*(["window"] if keep_window else []), *columns)
 
 
 def weather_windows(readings: DataFrame, size: str = "1 minute", slide: str | None = None,
-                    zone: str = LOCAL_ZONE) -> DataFrame:
+                    zone: str = LOCAL_ZONE, keep_window: bool = False) -> DataFrame:
     """Per point and window: mean temperature, visibility and clouds, maximum rain and
     snow, a reading's labels (lower-cased) and site name, then local calendar columns."""
     timed = readings.where(F.col("event_time").isNotNull())
@@ -51,7 +54,7 @@ def weather_windows(readings: DataFrame, size: str = "1 minute", slide: str | No
         F.min(F.lower("weather_description")).alias("last_weather_description"),
         F.min("name").alias("municipality"),
     )
-    return _finish(agg, WEATHER_WINDOW_COLUMNS, zone)
+    return _finish(agg, WEATHER_WINDOW_COLUMNS, zone, keep_window)
 
 
 def _traffic_aggs() -> list:
@@ -64,7 +67,8 @@ def _traffic_aggs() -> list:
     ]
 
 
-def traffic_windows(readings: DataFrame, size: str = "1 minute", zone: str = LOCAL_ZONE) -> DataFrame:
+def traffic_windows(readings: DataFrame, size: str = "1 minute", zone: str = LOCAL_ZONE,
+                    keep_window: bool = False) -> DataFrame:
     """Per point and window: mean speeds, travel times and speed difference, whether any
     reading reported a closure (1.0 / 0.0), then local calendar columns."""
     timed = readings.where(F.col("event_time").isNotNull())
@@ -72,7 +76,7 @@ def traffic_windows(readings: DataFrame, size: str = "1 minute", zone: str = LOC
         *_traffic_aggs(),
         F.max(F.col("road_closure").cast("double")).alias("had_closure"),
     )
-    return _finish(agg, TRAFFIC_WINDOW_COLUMNS, zone)
+    return _finish(agg, TRAFFIC_WINDOW_COLUMNS, zone, keep_window)
 
 
 def sliding_traffic_windows(readings: DataFrame, size: str = "10 minutes",
@@ -89,10 +93,12 @@ def sliding_traffic_windows(readings: DataFrame, size: str = "10 minutes",
 def join_windows(weather: DataFrame, traffic: DataFrame) -> DataFrame:
     """Weather and traffic windows of the same point and minute, one copy of the calendar.
 
-    Joined on the window start and point; for streams, both sides carry a
-    watermark on ``window_start`` so the join state is evicted.
+    Batch inputs join on the window start and point.  Streams that kept the
+    event-time ``window`` struct join on it instead, so the join state of both
+    sides is evicted once the watermark passes.
     """
-    keys = ["window_start", *POINT]
+    on_struct = "window" in weather.columns and "window" in traffic.columns
+    keys = ["window" if on_struct else "window_start", *POINT]
     t = traffic.select(*keys, *TRAFFIC_WINDOW_MEASURES)
     joined = weather.join(t, on=keys, how="inner")
     return joined.select(*WEATHER_WINDOW_COLUMNS, *TRAFFIC_WINDOW_MEASURES)
