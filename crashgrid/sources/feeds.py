@@ -40,9 +40,13 @@ def read_message_table(spark: SparkSession, source_dir: str, name: str) -> DataF
 
 def stream_message_table(spark: SparkSession, source_dir: str, name: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same stored topic read as a stream (each new file is a micro-batch)."""
+    """The same stored topic read as a stream.
+
+    Files named ``<name>.parquet`` or ``<name>-<part>.parquet`` in ``source_dir``
+    are the topic; files that appear later are picked up by later micro-batches.
+    """
     reader = (spark.readStream.format("parquet").schema(MESSAGES)
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source_dir)
