@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_day
-from ..functions.jsonfields import parse_object
 from ..operators import scan, windows
 from ..session import table_path
 from ..sources import feeds, replies, sites
@@ -150,7 +149,7 @@ def _feed_messages(spark: SparkSession, src: str) -> DataFrame:
             incomplete = incomplete | F.col(c).isNull()
         parts.append(
             msgs.select("partition", "offset", "timestamp", "value",
-                        parse_object(F.col("value").cast("string")).isNull().alias("not_json"))
+                        F.json_object_keys(F.col("value").cast("string")).isNull().alias("not_json"))
             .join(decoded.select("partition", "offset", "event_time", incomplete.alias("incomplete")),
                   on=["partition", "offset"], how="inner")
             .withColumn("feed", F.lit(feed)))

@@ -90,12 +90,14 @@ def run_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Cut the lineage of a reused intermediate by a reliable checkpoint.
+    """Cut the lineage of a reused intermediate by writing it once.
 
-    The rows are written once to the session's checkpoint folder (shared
-    storage on a cluster), so plans that use them several times, and task
-    retries after a lost executor, read them back instead of recomputing the
-    whole upstream plan.
+    The rows go to a new Parquet table under the session's checkpoint folder
+    (shared storage on a cluster), so plans that use them several times, and
+    task retries after a lost executor, read the stored columns back instead of
+    recomputing the whole upstream plan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{_strip_scheme(ensure_checkpoint_dir(spark)).rstrip('/')}/stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType, VariantType
 
 from ..functions.geo import geo_bin
-from ..functions.jsonfields import extract_fields, parse_object
 from .schemas import MESSAGES
 from .tables import table_location
 
@@ -62,10 +62,31 @@ def subscribe(spark: SparkSession, servers: str, topic: str,
             .load())
 
 
+_PARSED_TYPES = {"double": DoubleType(), "int": IntegerType(), "boolean": BooleanType(), "string": VariantType()}
+
+
 def _decode(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
-    obj = parse_object(F.col("value").cast("string"))
-    typed = extract_fields(obj, fields)
-    return messages.select("partition", "offset", *[c.alias(n) for n, c in typed.items()])
+    """Read JSON fields by name with strict types, in one parse per message.
+
+    ``from_json`` already nulls a number field holding text, an integer field
+    holding a fraction and a boolean field holding anything else; string fields
+    are read as VARIANT so that objects or numbers standing in for text can be
+    told apart and nulled.  A value that is not a JSON object (not JSON, an
+    array, a scalar, or a truncated object) nulls every field.
+    """
+    text = F.col("value").cast("string")
+    schema = StructType([StructField(n, _PARSED_TYPES[k]) for n, k in fields.items()])
+    staged = messages.select(
+        "partition", "offset",
+        F.json_object_keys(text).isNotNull().alias("_is_object"),
+        F.from_json(text, schema, {"allowNonNumericNumbers": "false"}).alias("_j"))
+    cols = []
+    for name, kind in fields.items():
+        value = F.col(f"_j.{name}")
+        if kind == "string":
+            value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+        cols.append(F.when(F.col("_is_object"), value).alias(name))
+    return staged.select("partition", "offset", *cols)
 
 
 def decode_weather(messages: DataFrame) -> DataFrame:
