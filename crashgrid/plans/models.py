@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,7 +147,8 @@ def risk_forest_tuning(spark: SparkSession, src: str, grid: list[dict] | None =
     """Five-fold cross-validated accuracy per forest setting; the best is refit and saved."""
     grid = grid or train.tuning_grid()
     rows = materialize(labelled(spark, src))
-    cv_model = train.tune_forest(rows.where(F.col("split") == "train"), grid)
+    cv_model = train.tune_forest(rows.where(F.col("split") == "train"), grid,
+                                 parallelism=max(1, spark.sparkContext.defaultParallelism))
     results = [(g["numTrees"], g["maxDepth"], g["maxBins"], float(m)) for g, m in zip(grid, cv_model.avgMetrics)]
     best_i = max(range(len(results)), key=lambda i: (results[i][3], -i))
     table = spark.createDataFrame(
@@ -202,13 +205,17 @@ def stratified_fold_scores(spark: SparkSession, src: str, folds: int = 5, rounds
         "_order", F.xxhash64(*[F.col(c) for c in fx.KEY], F.lit(fx.SPLIT_SEED)))
     rows = position_in_group(rows, ["hotspot_risk_level"], ["_order", *fx.KEY], "_pos")
     rows = materialize(rows.withColumn("fold", F.pmod(F.col("_pos"), F.lit(folds)).cast("int")))
-    scores = []
-    for k in range(folds):
+
+    def score_fold(k: int):
         model = train.boosted_pipeline(rounds).fit(rows.where(F.col("fold") != k))
         scored = model.transform(rows.where(F.col("fold") == k)).withColumn(
             "predicted_level", fx.decode_level(F.col("prediction")))
         m = metrics.weighted_metrics(scored).first()
-        scores.append((str(k), int(m["test_rows"]), m["accuracy"], m["weighted_f1"]))
+        return (str(k), int(m["test_rows"]), m["accuracy"], m["weighted_f1"])
+
+    # The folds are independent fits: submit them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        scores = list(pool.map(score_fold, range(folds)))
     mean_acc = sum(s[2] for s in scores) / folds
     mean_f1 = sum(s[3] for s in scores) / folds
     scores.append(("mean", sum(s[1] for s in scores), mean_acc, mean_f1))
