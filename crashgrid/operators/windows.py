@@ -30,7 +30,19 @@ def with_lateness(readings: DataFrame, delay: str = "10 minutes", column: str =
     return readings.withWatermark(column, delay)
 
 
+def _timed(readings: DataFrame) -> DataFrame:
+    """Readings with an event time.  Streams drop the rest before the stateful
+    aggregation; batches group them under a null window, dropped after the
+    aggregation, so the optimizer has no filter to push beneath the decoding."""
+    return readings.where(F.col("event_time").isNotNull()) if readings.isStreaming else readings
+
+
+def _closed(agg: DataFrame) -> DataFrame:
+    return agg if agg.isStreaming else agg.where(F.col("window").isNotNull())
+
+
 def _finish(agg: DataFrame, columns: list[str], zone: str, keep_window: bool = False) -> DataFrame:
+    agg = _closed(agg)
     flat = agg.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     out = flat.withColumns(local_calendar(F.col("window_start"), zone))
     # Streams keep the event-time ``window`` struct: it carries the watermark, so
@@ -42,7 +54,7 @@ def weather_windows(readings: DataFrame, size: str = "1 minute", slide: str | No
                     zone: str = LOCAL_ZONE, keep_window: bool = False) -> DataFrame:
     """Per point and window: mean temperature, visibility and clouds, maximum rain and
     snow, a reading's labels (lower-cased) and site name, then local calendar columns."""
-    timed = readings.where(F.col("event_time").isNotNull())
+    timed = _timed(readings)
     win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
     agg = timed.groupBy(win.alias("window"), *POINT).agg(
         F.avg("temp").alias("avg_temp"),
@@ -71,7 +83,7 @@ def traffic_windows(readings: DataFrame, size: str = "1 minute", zone: str = LOC
                     keep_window: bool = False) -> DataFrame:
     """Per point and window: mean speeds, travel times and speed difference, whether any
     reading reported a closure (1.0 / 0.0), then local calendar columns."""
-    timed = readings.where(F.col("event_time").isNotNull())
+    timed = _timed(readings)
     agg = timed.groupBy(F.window("event_time", size).alias("window"), *POINT).agg(
         *_traffic_aggs(),
         F.max(F.col("road_closure").cast("double")).alias("had_closure"),
@@ -82,10 +94,10 @@ def traffic_windows(readings: DataFrame, size: str = "1 minute", zone: str = LOC
 def sliding_traffic_windows(readings: DataFrame, size: str = "10 minutes",
                             slide: str = "1 minute") -> DataFrame:
     """Traffic means over overlapping windows of ``size`` starting every ``slide``."""
-    timed = readings.where(F.col("event_time").isNotNull())
+    timed = _timed(readings)
     agg = timed.groupBy(F.window("event_time", size, slide).alias("window"), *POINT).agg(
         *_traffic_aggs(), F.count(F.lit(1)).alias("readings"))
-    return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+    return _closed(agg).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       *POINT, "avg_speed", "avg_flow_speed", "avg_travel_time", "avg_flow_travel_time",
                       "avg_speed_diff", "readings")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_day
 from ..operators import scan, windows
-from ..session import table_path
+from ..session import materialize, table_path
 from ..sources import feeds, replies, sites
 from ..sources.tables import read_table
 
@@ -55,11 +55,18 @@ def _publish(spark: SparkSession, src: str, msgs: DataFrame, topic: str) -> Data
 
 
 def weather_readings(spark: SparkSession, src: str) -> DataFrame:
-    return feeds.decode_weather(feeds.read_message_table(spark, src, "weather_messages"))
+    """Decoded weather readings, stored once.
+
+    Decoding parses every message's JSON; storing the typed readings keeps
+    later filters (such as the not-null keys a join infers) from being pushed
+    beneath the parse and re-running it, and lets them reach a Parquet scan.
+    """
+    return materialize(feeds.decode_weather(feeds.read_message_table(spark, src, "weather_messages")))
 
 
 def traffic_readings(spark: SparkSession, src: str) -> DataFrame:
-    return feeds.decode_traffic(feeds.read_message_table(spark, src, "traffic_messages"))
+    """Decoded traffic readings, stored once (see :func:`weather_readings`)."""
+    return materialize(feeds.decode_traffic(feeds.read_message_table(spark, src, "traffic_messages")))
 
 
 def weather_message_decode(spark: SparkSession, src: str) -> DataFrame:
@@ -89,10 +96,11 @@ def sliding_traffic_window_rows(spark: SparkSession, src: str) -> DataFrame:
 
 def raw_reading_join(spark: SparkSession, src: str) -> DataFrame:
     """Every weather reading paired with every traffic reading of the same point and minute."""
-    w = weather_readings(spark, src).where(F.col("event_time").isNotNull()).select(
+    # Null event times never match in the equi-join, so no filter is needed.
+    w = weather_readings(spark, src).select(
         F.date_trunc("minute", "event_time").alias("event_minute"), "latitude", "longitude",
         F.col("partition").alias("weather_partition"), F.col("offset").alias("weather_offset"), "temp", "weather")
-    t = traffic_readings(spark, src).where(F.col("event_time").isNotNull()).select(
+    t = traffic_readings(spark, src).select(
         F.date_trunc("minute", "event_time").alias("event_minute"), "latitude", "longitude",
         F.col("partition").alias("traffic_partition"), F.col("offset").alias("traffic_offset"),
         "current_speed", "free_flow_speed", "road_closure")

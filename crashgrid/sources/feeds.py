@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField,
 
 from ..functions.geo import geo_bin
 from .schemas import MESSAGES
-from .tables import table_location
+from .tables import spread, table_location
 
 # Fields of a weather reading and their JSON types.
 WEATHER_FIELDS = {
@@ -34,8 +34,8 @@ TRAFFIC_TOPIC = "traffic_data"
 
 
 def read_message_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A stored topic as a batch DataFrame of broker messages."""
-    return spark.read.schema(MESSAGES).parquet(table_location(source_dir, name))
+    """A stored topic as a batch DataFrame of broker messages, spread over all cores."""
+    return spread(spark.read.schema(MESSAGES).parquet(table_location(source_dir, name)))
 
 
 def stream_message_table(spark: SparkSession, source_dir: str, name: str,

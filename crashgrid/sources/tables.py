@@ -47,3 +47,17 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, codec: str =
     """
     write_table(df, path, codec=codec, fmt=fmt)
     return spark.read.format(fmt).load(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    A Parquet row group cannot be split, so a small file of CPU-heavy rows (JSON
+    messages) may arrive as one partition; spreading it lets every core decode.
+    Large inputs that already arrive in many partitions are left untouched, so
+    no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

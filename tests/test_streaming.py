@@ -62,17 +62,24 @@ def test_late_rows_dropped_and_restart_resumes(spark, tmp_path):
     assert len(batches) == 5 - 1  # the batch holding only a late row wrote nothing
 
 
+def rounded(df, digits=9):
+    """Doubles rounded, since sums of doubles depend on the order rows were combined in."""
+    return df.select(*[F.round(c, digits).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+
+def assert_same(a, b):
+    a, b = rounded(a), rounded(b)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_stream_windows_equal_batch(spark, sample_dir):
-    streamed = live.weather_minute_windows(spark, sample_dir)
-    batch = feeds.weather_window_rows(spark, sample_dir)
-    assert streamed.count() == batch.count()
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert_same(live.weather_minute_windows(spark, sample_dir), feeds.weather_window_rows(spark, sample_dir))
+    assert_same(live.traffic_minute_windows(spark, sample_dir), feeds.traffic_window_rows(spark, sample_dir))
 
 
 def test_live_join_equals_batch_join(spark, sample_dir):
-    streamed = live.live_condition_join(spark, sample_dir)
-    batch = feeds.condition_window_rows(spark, sample_dir)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert_same(live.live_condition_join(spark, sample_dir), feeds.condition_window_rows(spark, sample_dir))
 
 
 def test_serving_store_newest_window_wins(spark, tmp_path):
