@@ -31,14 +31,15 @@ def with_lateness(readings: DataFrame, delay: str = "10 minutes", column: str =
 
 
 def _timed(readings: DataFrame) -> DataFrame:
-    """Readings with an event time.  Streams drop the rest before the stateful
-    aggregation; batches group them under a null window, dropped after the
-    aggregation, so the optimizer has no filter to push beneath the decoding."""
-    return readings.where(F.col("event_time").isNotNull()) if readings.isStreaming else readings
+    """Readings without an event time are grouped under a null window and dropped
+    after the aggregation (see :func:`_closed`).  Filtering them first would let
+    the optimizer push that filter beneath the JSON decoding and parse twice.
+    In a stream the null-window groups stay in state, one per point at most."""
+    return readings
 
 
 def _closed(agg: DataFrame) -> DataFrame:
-    return agg if agg.isStreaming else agg.where(F.col("window").isNotNull())
+    return agg.where(F.col("window").isNotNull())
 
 
 def _finish(agg: DataFrame, columns: list[str], zone: str, keep_window: bool = False) -> DataFrame:

@@ -69,14 +69,6 @@ def traffic_readings(spark: SparkSession, src: str) -> DataFrame:
     return materialize(feeds.decode_traffic(feeds.read_message_table(spark, src, "traffic_messages")))
 
 
-def weather_message_decode(spark: SparkSession, src: str) -> DataFrame:
-    return weather_readings(spark, src)
-
-
-def traffic_message_decode(spark: SparkSession, src: str) -> DataFrame:
-    return traffic_readings(spark, src)
-
-
 def weather_window_rows(spark: SparkSession, src: str) -> DataFrame:
     """Minute weather windows over the whole topic (the batch form of the stream)."""
     return windows.weather_windows(weather_readings(spark, src))
@@ -110,15 +102,6 @@ def raw_reading_join(spark: SparkSession, src: str) -> DataFrame:
                          "free_flow_speed", "road_closure")
 
 
-def weather_traffic_snapshot_join(spark: SparkSession, src: str) -> DataFrame:
-    """Weather windows joined to a snapshot of traffic windows (point and minute)."""
-    snapshot = traffic_window_rows(spark, src)
-    joined = windows.join_windows(weather_window_rows(spark, src), snapshot)
-    return joined.select("window_start", "latitude", "longitude", "avg_temp", "avg_visibility", "avg_clouds",
-                         "max_rain", "max_snow", "last_weather", "avg_speed", "avg_flow_speed", "avg_travel_time",
-                         "avg_flow_travel_time", "avg_speed_diff", "had_closure", "time_period", "hour")
-
-
 def latest_condition_windows(spark: SparkSession, src: str, n: int = 20) -> DataFrame:
     """The ``n`` most recent joined condition windows (a top-k report)."""
     rows = condition_window_rows(spark, src)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ..ml import features as fx
 from ..operators import serving, windows
 from ..operators.live import complete_live
-from ..session import run_path
+from ..session import materialize, run_path
+from ..sources import feeds as feeds_source
 from ..streaming import jobs, store
 from . import cells, feeds, models
 
@@ -48,6 +49,51 @@ def sliding_traffic_windows(spark: SparkSession, src: str) -> DataFrame:
     return batch.limit(0) if latest is None else latest.select(*batch.columns)
 
 
+def _decoded_stream(spark: SparkSession, src: str, feed: str) -> DataFrame:
+    run = run_path(spark, f"{feed}_message_decode")
+    msgs = feeds_source.stream_message_table(spark, src, f"{feed}_messages")
+    decode = feeds_source.decode_weather if feed == "weather" else feeds_source.decode_traffic
+    query = store.start_append(decode(msgs), f"{run}/rows", f"{run}/checkpoint")
+    store.run_to_end(query)
+    batch_schema = decode(feeds_source.read_message_table(spark, src, f"{feed}_messages")).schema
+    return spark.read.schema(batch_schema).parquet(f"{run}/rows")
+
+
+def weather_message_decode(spark: SparkSession, src: str) -> DataFrame:
+    """Weather topic subscribed as a stream, values cast to text and decoded by the reading schema."""
+    return _decoded_stream(spark, src, "weather")
+
+
+def traffic_message_decode(spark: SparkSession, src: str) -> DataFrame:
+    """Traffic topic subscribed as a stream, values cast to text and decoded by the reading schema."""
+    return _decoded_stream(spark, src, "traffic")
+
+
+def weather_traffic_snapshot_join(spark: SparkSession, src: str) -> DataFrame:
+    """Streaming weather windows joined per micro-batch to a stored snapshot of traffic windows.
+
+    The snapshot is computed once from the whole traffic topic and is not
+    refreshed while the stream runs; each micro-batch's updated weather windows
+    are joined to it and upserted by window key.
+    """
+    snapshot = materialize(feeds.traffic_window_rows(spark, src))
+    columns = ["window_start", "latitude", "longitude", "avg_temp", "avg_visibility", "avg_clouds", "max_rain",
+               "max_snow", "last_weather", "avg_speed", "avg_flow_speed", "avg_travel_time", "avg_flow_travel_time",
+               "avg_speed_diff", "had_closure", "time_period", "hour"]
+
+    def joined(batch: DataFrame) -> DataFrame:
+        return windows.join_windows(batch, snapshot).select(*columns)
+
+    run = run_path(spark, "weather_traffic_snapshot_join")
+    query = store.start_upsert(jobs.window_stream(spark, src, "weather"), f"{run}/store", f"{run}/checkpoint",
+                               prepare=joined)
+    store.run_to_end(query)
+    latest = store.read_latest(spark, f"{run}/store", jobs.WINDOW_KEY)
+    if latest is None:
+        return joined(feeds.weather_window_rows(spark, src)).limit(0)
+    return latest.select(*columns)
+
+
 def _streamed_conditions(spark: SparkSession, src: str) -> DataFrame:
     run = run_path(spark, "live_condition_join")
     query = store.start_append(jobs.condition_stream(spark, src), f"{run}/rows", f"{run}/checkpoint")

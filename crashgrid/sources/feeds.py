@@ -39,7 +39,7 @@ def read_message_table(spark: SparkSession, source_dir: str, name: str) -> DataF
 
 
 def stream_message_table(spark: SparkSession, source_dir: str, name: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
     """The same stored topic read as a stream.
 
     Files named ``<name>.parquet`` or ``<name>-<part>.parquet`` in ``source_dir``
@@ -49,7 +49,10 @@ def stream_message_table(spark: SparkSession, source_dir: str, name: str,
               .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source_dir)
+    stream = reader.load(source_dir)
+    # A micro-batch read from a few large files arrives in few partitions; spread
+    # the messages so every core shares the JSON decoding.
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def subscribe(spark: SparkSession, servers: str, topic: str,
