@@ -37,7 +37,8 @@ def drop_sparse_groups(df: DataFrame, column: str, by: str, rule: str = "all_nul
         sparse = counts.where(F.col("null_count") == F.col("value_count"))
     else:
         raise ValueError(f"unknown rule {rule!r}")
-    return df.join(sparse.select(by), on=by, how="left_anti")
+    # One row per group of a fixed vocabulary (municipalities): small by construction.
+    return df.join(F.broadcast(sparse.select(by)), on=by, how="left_anti")
 
 
 def group_mode(df: DataFrame, column: str, by: str) -> DataFrame:
@@ -63,7 +64,9 @@ def global_mode(df: DataFrame, column: str) -> DataFrame:
 def impute_group_mode(df: DataFrame, column: str, by: str) -> DataFrame:
     """Fill a null ``column`` with its group's mode (which may itself be null)."""
     modes = group_mode(df, column, by).select(by, "mode_value")
-    return (df.join(modes, on=by, how="left")
+    # One row per group of a fixed vocabulary: broadcast, so a hot group never
+    # lands in a single join task.
+    return (df.join(F.broadcast(modes), on=by, how="left")
             .withColumn(column, F.coalesce(F.col(column), F.col("mode_value")))
             .drop("mode_value"))
 

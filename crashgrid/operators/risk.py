@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+from .scan import cumulative_sum
+
 TIER_LABELS = ["low", "moderate", "high"]
 TIER_PROBS = (0.5, 0.8)
 _SCALE = 1_000_000  # cut-off shares are compared as exact integers of this scale
@@ -22,14 +25,14 @@ def with_risk_score(cells: DataFrame) -> DataFrame:
 def exact_cutoffs(scores: DataFrame, column: str = "risk_score", probs=TIER_PROBS) -> DataFrame:
     """One row: for each p the smallest score s with at least a share p of scores <= s.
 
-    Works on the histogram of distinct scores (a partially aggregated shuffle),
-    so only one row per distinct score value reaches the ordered running sum.
-    Columns ``q50``, ``q80`` (named by percent) and ``scored_cells``.
+    Works on the histogram of distinct scores (a partially aggregated shuffle);
+    its running count is computed range by range in parallel, so no task sees
+    more than a slice of the distinct scores.  Columns ``q50``, ``q80`` (named
+    by percent) and ``scored_cells``.
     """
     values = scores.select(F.col(column).alias("s")).where(F.col("s").isNotNull())
-    hist = values.groupBy("s").agg(F.count(F.lit(1)).alias("n"))
-    running = hist.withColumn(
-        "cum", F.sum("n").over(Window.orderBy("s").rowsBetween(Window.unboundedPreceding, 0)))
+    hist = materialize(values.groupBy("s").agg(F.count(F.lit(1)).alias("n")))
+    running = cumulative_sum(hist, "s", "n", "cum")
     total = hist.agg(F.sum("n").alias("total"))
     ranked = running.crossJoin(F.broadcast(total))
     aggs = []

@@ -141,3 +141,14 @@ def test_utf16_extract_round_trip(spark, tmp_path):
     path.write_bytes(b"\xff\xfe" + content.encode("utf-16-le"))
     df = read_extract(spark, str(path), _columns("municipality string, year int"))
     assert [tuple(r) for r in df.collect()] == [("Saint-Étienne", 2019), ("ALDER", 2020)]
+
+
+def test_cumulative_sum_across_ranges(spark):
+    rng = random.Random(5)
+    rows = [(float(k), rng.randint(1, 9)) for k in rng.sample(range(10_000), 500)]
+    df = spark.createDataFrame(rows, "s double, n long")
+    got = {r["s"]: r["cum"] for r in scan.cumulative_sum(df, "s", "n", "cum", ranges=5).collect()}
+    total = 0
+    for s, n in sorted(rows):
+        total += n
+        assert got[s] == total
