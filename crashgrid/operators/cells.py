@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import period_from_hour
 from ..functions.geo import geo_bin
+from ..functions.numeric import exact_avg
 from ..functions.severity import severity_weight
 from ..session import materialize
 
@@ -82,7 +83,7 @@ def rollup_weather(windows: DataFrame) -> DataFrame:
     """Unweighted means of minute weather windows per cell; labels are any non-null value."""
     gridded = with_grid(windows).withColumn("time_period", period_from_hour(F.col("hour")))
     return gridded.groupBy(*CELL_KEY).agg(
-        *[F.avg(c).alias(c) for c in WEATHER_MEASURES],
+        *[exact_avg(F.col(c)).alias(c) for c in WEATHER_MEASURES],
         *[F.min(c).alias(c) for c in WEATHER_LABELS],
     )
 
@@ -92,11 +93,11 @@ def rollup_traffic(windows: DataFrame) -> DataFrame:
     the number of closed windows."""
     gridded = with_grid(windows).withColumn("time_period", period_from_hour(F.col("hour")))
     return gridded.groupBy(*CELL_KEY).agg(
-        F.avg("avg_speed").alias("avg_speed"),
-        F.avg("avg_flow_speed").alias("avg_flow_speed"),
-        F.avg("avg_travel_time").alias("avg_travel_time"),
-        F.avg("avg_flow_travel_time").alias("avg_flow_travel_time"),
-        F.avg(F.col("avg_speed") - F.col("avg_flow_speed")).alias("avg_speed_diff"),
+        exact_avg(F.col("avg_speed")).alias("avg_speed"),
+        exact_avg(F.col("avg_flow_speed")).alias("avg_flow_speed"),
+        exact_avg(F.col("avg_travel_time")).alias("avg_travel_time"),
+        exact_avg(F.col("avg_flow_travel_time")).alias("avg_flow_travel_time"),
+        exact_avg(F.col("avg_speed") - F.col("avg_flow_speed")).alias("avg_speed_diff"),
         F.sum("had_closure").cast("double").alias("had_closure"),
     )
 
@@ -118,7 +119,7 @@ def round_columns(df: DataFrame, digits: dict[str, int] = ROUNDING) -> DataFrame
 def condition_fill_values(enriched: DataFrame) -> DataFrame:
     """One row: the mean of each condition measure and the most frequent value of
     each weather label over the enriched cells (ties to the smallest value)."""
-    means = enriched.agg(*[F.avg(c).alias(f"_fill_{c}") for c in CONDITION_MEASURES])
+    means = enriched.agg(*[exact_avg(F.col(c)).alias(f"_fill_{c}") for c in CONDITION_MEASURES])
     labels = enriched.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in WEATHER_LABELS])).alias("l")) \
         .where(F.col("l.value").isNotNull()).groupBy("l.name", "l.value").count()

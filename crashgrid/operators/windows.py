@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import LOCAL_ZONE, local_calendar
+from ..functions.numeric import exact_avg
 
 POINT = ["latitude", "longitude"]
 CALENDAR_COLUMNS = ["month", "day", "hour", "day_of_week", "time_period", "season",
@@ -58,7 +59,7 @@ def weather_windows(readings: DataFrame, size: str = "1 minute", slide: str | No
     timed = _timed(readings)
     win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
     agg = timed.groupBy(win.alias("window"), *POINT).agg(
-        F.avg("temp").alias("avg_temp"),
+        exact_avg(F.col("temp")).alias("avg_temp"),
         F.avg("visibility").alias("avg_visibility"),
         F.avg("clouds").alias("avg_clouds"),
         F.max("rain").alias("max_rain"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import exact_avg
 from ..operators import cells, risk
 from ..session import materialize, table_path
 from ..sources.tables import write_and_reload
@@ -152,7 +153,7 @@ def top_k_per_group(rows: DataFrame, group: str, order: list, k: int, spread: in
 
 def training_stats_of(features: DataFrame) -> DataFrame:
     """Means and modes of the training table used to complete live rows (one row)."""
-    row = features.agg(*[F.avg(c).alias(f"mean_{c}") for c in TRAINING_MEANS])
+    row = features.agg(*[exact_avg(F.col(c)).alias(f"mean_{c}") for c in TRAINING_MEANS])
     for c in TRAINING_MODES:
         counts = features.where(F.col(c).isNotNull()).groupBy(c).count()
         mode = counts.agg(F.min(F.struct((-F.col("count")).alias("n"), F.col(c).alias("v"))).alias("m"))

@@ -34,12 +34,12 @@ def categorical_indexing(spark: SparkSession, src: str) -> DataFrame:
         ranked = counts.withColumn(
             "index", (F.row_number().over(Window.orderBy(F.desc("frequency"), F.asc("value"))) - 1).cast("int"))
         parts.append(ranked.select(F.lit(c).alias("column_name"), "value", "frequency", "index"))
-    level_counts = rows.groupBy("hotspot_risk_level").agg(F.count(F.lit(1)).alias("frequency"))
-    codes = F.when(F.col("hotspot_risk_level") == "low", 0).when(F.col("hotspot_risk_level") == "moderate", 1) \
-        .when(F.col("hotspot_risk_level") == "high", 2)
-    parts.append(level_counts.select(F.lit("hotspot_risk_level").alias("column_name"),
-                                     F.col("hotspot_risk_level").alias("value"), "frequency",
-                                     codes.cast("int").alias("index")))
+    # The label keeps fixed codes (low 0, moderate 1, high 2), with a row for each tier.
+    codes = spark.createDataFrame(list(enumerate(fx.LEVELS)), "index int, value string")
+    level_counts = rows.groupBy(F.col("hotspot_risk_level").alias("value")).agg(F.count(F.lit(1)).alias("frequency"))
+    labels = codes.join(F.broadcast(level_counts), on="value", how="left")
+    parts.append(labels.select(F.lit("hotspot_risk_level").alias("column_name"), "value",
+                               F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency"), "index"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

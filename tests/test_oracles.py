@@ -7,7 +7,7 @@ from crashgrid.plans import cells, claims, feeds, live, models, oracles, police
 from .compare import assert_same_rows
 
 MODULES = [police, claims, feeds, cells, live, models]
-ORDERED = {"risk_label_list"}
+ORDERED = {"risk_label_list", "latest_condition_windows"}
 
 
 def job(name):
