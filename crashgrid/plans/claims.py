@@ -142,3 +142,16 @@ def claims_summary(spark: SparkSession, src: str) -> DataFrame:
 
 def top_municipalities(spark: SparkSession, src: str) -> DataFrame:
     return profile.top_values(raw_claims(spark, src), "municipality_name", 10)
+
+
+def claim_link_coverage(spark: SparkSession, src: str) -> DataFrame:
+    """Per municipality: distinct prepared claims, those matching at least one police row, and the share.
+
+    Linkage has no crash identifier to rely on, so this is the monitor of how
+    much of the insurer history the police causes actually reach.
+    """
+    counted = link.count_police_matches(prepared_claims(spark, src), prepared_police(spark, src))
+    out = counted.groupBy("municipality").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_if(F.col("police_matches") > 0).alias("linked_claims"))
+    return out.withColumn("linked_share", F.col("linked_claims") / F.col("claims"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_day
+from ..functions.numeric import exact_avg
 from ..operators import scan, windows
 from ..session import materialize, table_path
 from ..sources import feeds, replies, sites
@@ -172,3 +173,14 @@ def feed_quality_report(spark: SparkSession, src: str) -> DataFrame:
         F.count_if("incomplete").alias("incomplete"),
         F.count_if("resent").alias("resent"),
         F.count_if("late").alias("late"))
+
+
+def hourly_speed_profile(spark: SparkSession, src: str) -> DataFrame:
+    """Per polling point and local hour: minute windows, mean speed, mean free-flow speed and
+    their ratio (below 1 means congestion), from the traffic minute windows."""
+    rows = traffic_window_rows(spark, src)
+    out = rows.groupBy("latitude", "longitude", "hour").agg(
+        F.count(F.lit(1)).alias("windows"),
+        exact_avg(F.col("avg_speed")).alias("mean_speed"),
+        exact_avg(F.col("avg_flow_speed")).alias("mean_flow_speed"))
+    return out.withColumn("speed_ratio", F.try_divide(F.col("mean_speed"), F.col("mean_flow_speed")))

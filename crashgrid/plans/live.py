@@ -166,3 +166,25 @@ def latest_hotspot_records(spark: SparkSession, src: str) -> DataFrame:
     # Cells whose windows were still open at the end of the input come from the batch form.
     both = streamed.unionByName(batch.join(streamed.select("key"), on="key", how="left_anti"))
     return both
+
+
+def live_risk_shift(spark: SparkSession, src: str) -> DataFrame:
+    """Live predictions next to the historical tier of the same cell and time of day.
+
+    ``shift`` is the live tier's rank minus the historical one (low 0, moderate
+    1, high 2): positive where current conditions make a cell riskier than its
+    crash history alone.  Rows whose cell has no crash history are left out.
+    """
+    scored = live_hotspot_scoring(spark, src)
+    history = cells.hotspot_risk_tiers(spark, src).select(
+        "lat_bin", "lon_bin", "time_period", F.col("hotspot_risk_level").alias("historical_level"))
+    rank = {"low": 0, "moderate": 1, "high": 2}
+    def level_rank(col):
+        out = F.lit(None).cast("int")
+        for name, r in rank.items():
+            out = F.when(col == name, r).otherwise(out)
+        return out
+    joined = scored.join(history, on=["lat_bin", "lon_bin", "time_period"], how="inner")
+    return joined.select("window_start", "lat_bin", "lon_bin", "time_period", "municipality", "predicted_level",
+                         "historical_level",
+                         (level_rank(F.col("predicted_level")) - level_rank(F.col("historical_level"))).alias("shift"))
