@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_avg
 from ..operators import cells, risk
-from ..session import materialize, table_path
+from ..session import concurrently, materialize, table_path
 from ..sources.tables import write_and_reload
 from . import claims, feeds
 
@@ -36,12 +36,19 @@ def traffic_cell_rollup(spark: SparkSession, src: str) -> DataFrame:
 
 def condition_cells(spark: SparkSession, src: str) -> DataFrame:
     """Cells and times of day with both weather and traffic conditions."""
-    return cells.join_conditions(weather_cell_rollup(spark, src), traffic_cell_rollup(spark, src))
+    weather, traffic = concurrently(lambda: weather_cell_rollup(spark, src), lambda: traffic_cell_rollup(spark, src))
+    return cells.join_conditions(weather, traffic)
 
 
 def cell_feature_rows(spark: SparkSession, src: str) -> DataFrame:
-    """The 39-column training table (checkpointed, not written as a named table)."""
-    return materialize(cells.build_features(crash_cell_profile(spark, src), condition_cells(spark, src)))
+    """The 39-column training table (checkpointed, not written as a named table).
+
+    The crash-history branch and the live-conditions branch share no input, so
+    they are computed as concurrent Spark jobs and joined afterwards.
+    """
+    profiles, conditions = concurrently(lambda: materialize(crash_cell_profile(spark, src)),
+                                        lambda: materialize(condition_cells(spark, src)))
+    return materialize(cells.build_features(profiles, conditions))
 
 
 def cell_features(spark: SparkSession, src: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_day
 from ..functions.numeric import exact_avg
 from ..operators import scan, windows
-from ..session import materialize, table_path
+from ..session import concurrently, materialize, table_path
 from ..sources import feeds, replies, sites
 from ..sources.tables import read_table
 
@@ -80,7 +80,8 @@ def traffic_window_rows(spark: SparkSession, src: str) -> DataFrame:
 
 
 def condition_window_rows(spark: SparkSession, src: str) -> DataFrame:
-    return windows.join_windows(weather_window_rows(spark, src), traffic_window_rows(spark, src))
+    weather, traffic = concurrently(lambda: weather_window_rows(spark, src), lambda: traffic_window_rows(spark, src))
+    return windows.join_windows(weather, traffic)
 
 
 def sliding_traffic_window_rows(spark: SparkSession, src: str) -> DataFrame:

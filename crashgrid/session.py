@@ -101,3 +101,16 @@ def materialize(df):
     path = f"{_strip_scheme(ensure_checkpoint_dir(spark)).rstrip('/')}/stages/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def concurrently(*builders):
+    """Run independent plan builders (which may start Spark jobs) at the same time.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    branches that share no input fill the cluster together instead of one
+    after the other.  Returns the builders' results in order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = [pool.submit(b) for b in builders]
+        return [f.result() for f in futures]
