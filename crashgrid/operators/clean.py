@@ -104,3 +104,31 @@ def clean_claims(raw: DataFrame) -> DataFrame:
 def fold_case(df: DataFrame, columns: list[str], upper: bool = False) -> DataFrame:
     fn = F.upper if upper else F.lower
     return df.withColumns({c: fn(F.col(c)) for c in columns})
+
+
+def snake_case(name: str) -> str:
+    """``"Date Of Loss Year"`` -> ``"date_of_loss_year"``; brackets and symbols become separators."""
+    out, prev_sep = [], True
+    for ch in name.strip().lower():
+        if ch.isalnum():
+            out.append(ch)
+            prev_sep = False
+        elif not prev_sep:
+            out.append("_")
+            prev_sep = True
+    return "".join(out).strip("_")
+
+
+def standardize_names(df: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Rename headers to snake_case; ``overrides`` maps original headers to chosen names.
+
+    Overrides for headers the frame does not have are ignored, so one mapping
+    serves extracts that differ slightly.
+    """
+    overrides = overrides or {}
+    return df.withColumnsRenamed({c: overrides.get(c, snake_case(c)) for c in df.columns})
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Lenient casts: a value that does not convert becomes null instead of failing the job."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})

@@ -94,6 +94,15 @@ def weather_traffic_snapshot_join(spark: SparkSession, src: str) -> DataFrame:
     return latest.select(*columns)
 
 
+def raw_reading_join(spark: SparkSession, src: str) -> DataFrame:
+    """Weather and traffic readings paired per point and minute by a stream-stream join."""
+    run = run_path(spark, "raw_reading_join")
+    query = store.start_append(jobs.reading_pairs_stream(spark, src), f"{run}/rows", f"{run}/checkpoint")
+    store.run_to_end(query)
+    batch = feeds.raw_reading_join(spark, src)
+    return spark.read.schema(batch.schema).parquet(f"{run}/rows")
+
+
 def _streamed_conditions(spark: SparkSession, src: str) -> DataFrame:
     run = run_path(spark, "live_condition_join")
     query = store.start_append(jobs.condition_stream(spark, src), f"{run}/rows", f"{run}/checkpoint")

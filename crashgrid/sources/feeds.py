@@ -141,3 +141,10 @@ def publish(messages: DataFrame, topic: str, fmt: str = "kafka", path: str | Non
          .options(**(options or {})).save())
     else:
         messages.withColumn("topic", F.lit(topic)).write.mode("overwrite").format(fmt).save(path)
+
+
+def encode(df: DataFrame) -> DataFrame:
+    """Serialise each whole row as JSON (nulls kept), beside its event time as text."""
+    return df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"),
+                     F.col("event_time").cast("string").alias("time") if "event_time" in df.columns
+                     else F.lit(None).cast("string").alias("time"))

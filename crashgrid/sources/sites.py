@@ -17,3 +17,12 @@ def load_sites(sites: DataFrame) -> DataFrame:
         F.col("x").alias("longitude"),
         F.concat(shortest_double_text(F.col("y")), F.lit(","), shortest_double_text(F.col("x"))).alias("point"),
     )
+
+
+def read_site_csv(spark, path: str) -> DataFrame:
+    """The geocoder's site list as exported (CSV with a header, quoted commas), fixed schema."""
+    from .schemas import _columns
+    schema = _columns("address_string string, full_address string, score int, precision string, "
+                      "faults string, x double, y double, notes string")
+    return spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"') \
+        .option("multiLine", True).csv(path)

@@ -94,3 +94,14 @@ def test_severity_weight(spark):
 def test_geo_bin_rounds_half_away_from_zero(spark):
     df = one_col(spark, [49.1795, -122.9505, 1.0005, None], "double")
     assert [r[0] for r in df.select(geo_bin(F.col("v"))).collect()] == [49.18, -122.951, 1.001, None]
+
+
+def test_standardize_names_and_lenient_casts(spark):
+    from crashgrid.operators.clean import cast_columns, standardize_names
+    df = spark.createDataFrame([("2019", "x", "Yes")], ["Date Of Loss Year", "Municipality Name (ifnull)", "Flag"])
+    named = standardize_names(df, {"Date Of Loss Year": "year", "Not There": "ignored"})
+    assert named.columns == ["year", "municipality_name_ifnull", "flag"]
+    cast = cast_columns(named, {"year": "int", "flag": "boolean", "missing": "int"}).first()
+    assert cast["year"] == 2019 and cast["flag"] is True
+    bad = cast_columns(spark.createDataFrame([("abc",)], ["year"]), {"year": "int"}).first()
+    assert bad["year"] is None

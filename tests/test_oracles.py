@@ -6,7 +6,7 @@ from crashgrid.plans import cells, claims, feeds, live, models, oracles, police
 
 from .compare import assert_same_rows
 
-MODULES = [police, claims, feeds, cells, live, models]
+MODULES = [police, claims, live, feeds, cells, models]
 ORDERED = {"risk_label_list", "latest_condition_windows"}
 
 

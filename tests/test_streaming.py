@@ -111,3 +111,11 @@ def test_traffic_records_keys(spark):
     row = serving.traffic_records(df).first()
     assert row["key"] == "traffic:49.0_null"
     assert json.loads(row["value"])["had_closure"] == 0.0
+
+
+def test_preview_memory_sink(spark, sample_dir):
+    from crashgrid.streaming.run import preview
+    stream = jobs.window_stream(spark, sample_dir, "traffic")
+    rows = preview(spark, stream, "traffic_preview", mode="update",
+                   sql="SELECT count(*) AS n FROM traffic_preview").first()
+    assert rows["n"] == feeds.traffic_window_rows(spark, sample_dir).count()
