@@ -21,7 +21,8 @@ from . import cells, feeds, models
 
 def _stored_windows(spark: SparkSession, src: str, feed: str, columns: list[str]) -> DataFrame:
     run = run_path(spark, f"{feed}_minute_windows")
-    query = store.start_upsert(jobs.window_stream(spark, src, feed), f"{run}/store", f"{run}/checkpoint")
+    query = store.start_upsert(jobs.window_stream(spark, src, feed), f"{run}/store", f"{run}/checkpoint",
+                               key=jobs.WINDOW_KEY)
     store.run_to_end(query)
     latest = store.read_latest(spark, f"{run}/store", jobs.WINDOW_KEY)
     if latest is None:
@@ -144,9 +145,11 @@ def live_hotspot_scoring(spark: SparkSession, src: str) -> DataFrame:
 def _serve(spark: SparkSession, stream: DataFrame, kind: str, mode: str = "update") -> DataFrame:
     run = run_path(spark, f"latest_{kind}_records")
     query = store.start_upsert(stream, f"{run}/store", f"{run}/checkpoint", mode=mode,
-                               prepare=lambda batch: jobs.latest_records(batch, kind))
+                               prepare=lambda batch: jobs.latest_records(batch, kind),
+                               key=["key"], order=["window_start"])
     store.run_to_end(query)
-    return store.read_latest(spark, f"{run}/store", ["key"], order=["window_start"])
+    latest = store.read_latest(spark, f"{run}/store", ["key"], order=["window_start"])
+    return None if latest is None else latest.drop(store.BATCH)
 
 
 def latest_weather_records(spark: SparkSession, src: str) -> DataFrame:

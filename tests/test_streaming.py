@@ -119,3 +119,17 @@ def test_preview_memory_sink(spark, sample_dir):
     rows = preview(spark, stream, "traffic_preview", mode="update",
                    sql="SELECT count(*) AS n FROM traffic_preview").first()
     assert rows["n"] == feeds.traffic_window_rows(spark, sample_dir).count()
+
+
+def test_store_compaction_keeps_state(spark, tmp_path):
+    path = str(tmp_path / "kv")
+    schema = "key string, window_start timestamp, v double"
+    sink = store.upsert_sink(path)
+    sink(spark.createDataFrame([("a", datetime(2024, 1, 1, 0, 1), 1.0), ("b", datetime(2024, 1, 1, 0, 1), 2.0)], schema), 0)
+    sink(spark.createDataFrame([("a", datetime(2024, 1, 1, 0, 2), 3.0)], schema), 1)
+    before = {r["key"]: r["v"] for r in store.read_latest(spark, path, ["key"], ["window_start"]).collect()}
+    store.compact(spark, path, ["key"], ["window_start"], upto=1)
+    sink(spark.createDataFrame([("b", datetime(2024, 1, 1, 0, 0), 9.0), ("c", datetime(2024, 1, 1, 0, 3), 4.0)], schema), 2)
+    after = {r["key"]: r["v"] for r in store.read_latest(spark, path, ["key"], ["window_start"]).collect()}
+    assert before == {"a": 3.0, "b": 2.0}
+    assert after == {"a": 3.0, "b": 2.0, "c": 4.0}  # an older window for b does not replace the newer one
