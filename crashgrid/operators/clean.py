@@ -132,3 +132,14 @@ def standardize_names(df: DataFrame, overrides: dict[str, str] | None = None) ->
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Lenient casts: a value that does not convert becomes null instead of failing the job."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})
+
+
+def binarize(df: DataFrame, truthy_by_col: dict[str, object]) -> DataFrame:
+    """Map each listed flag to 1 on an exact match with its truthy value, else 0 (null gives 0)."""
+    return df.withColumns({c: F.when(F.col(c) == F.lit(v), 1).otherwise(0).cast("int")
+                           for c, v in truthy_by_col.items()})
+
+
+def dedupe(df: DataFrame) -> DataFrame:
+    """Whole-row duplicates removed (nulls compare equal)."""
+    return df.dropDuplicates()

@@ -105,3 +105,11 @@ def test_standardize_names_and_lenient_casts(spark):
     assert cast["year"] == 2019 and cast["flag"] is True
     bad = cast_columns(spark.createDataFrame([("abc",)], ["year"]), {"year": "int"}).first()
     assert bad["year"] is None
+
+
+def test_binarize_and_dedupe(spark):
+    from crashgrid.operators.clean import binarize, dedupe
+    df = spark.createDataFrame([("Yes", "yes"), ("yes", None), ("Yes", "yes")], "a string, b string")
+    out = binarize(df, {"a": "Yes", "b": "yes"}).collect()
+    assert [(r["a"], r["b"]) for r in out] == [(1, 1), (0, 0), (1, 1)]
+    assert dedupe(df).count() == 2
