@@ -70,3 +70,42 @@ def test_metric_formulas(spark):
     assert math.isclose(w["weighted_f1"], (2 * f1_low + 1 * f1_mod + 0) / 5)
     conf = metrics.confusion(pred).collect()
     assert sum(r["rows"] for r in conf) == 5
+
+
+def test_approximate_tiers_agree_outside_bands(spark, sample_dir):
+    exact = {(r["lat_bin"], r["lon_bin"], r["time_period"]): (r["risk_score"], r["hotspot_risk_level"])
+             for r in cells.hotspot_risk_tiers(spark, sample_dir).collect()}
+    approx = {(r["lat_bin"], r["lon_bin"], r["time_period"]): (r["risk_score"], r["hotspot_risk_level"])
+              for r in cells.hotspot_risk_tiers_approx(spark, sample_dir).collect()}
+    assert exact.keys() == approx.keys()
+    scores = sorted(s for s, _ in exact.values() if s is not None)
+    n = len(scores)
+
+    def band(p):
+        ok = [s for s in set(scores)
+              if sum(v < s for v in scores) <= (p + 0.01) * n and sum(v <= s for v in scores) >= (p - 0.01) * n]
+        return min(ok), max(ok)
+    bands = [band(0.5), band(0.8)]
+    order = {"low": 0, "moderate": 1, "high": 2}
+    for key, (score, level) in approx.items():
+        assert score == exact[key][0]
+        if score is not None and not any(lo <= score <= hi for lo, hi in bands):
+            assert level == exact[key][1]
+    ranked = sorted((s, order[lv]) for s, lv in approx.values() if s is not None)
+    assert all(a[1] <= b[1] for a, b in zip(ranked, ranked[1:]))
+
+
+def test_live_scores_match_batch_scores(spark, sample_dir):
+    from crashgrid.plans import feeds, live
+    from crashgrid.streaming import jobs
+    streamed = live.live_hotspot_scoring(spark, sample_dir)
+    model = models.forest_model(spark, sample_dir)
+    stats = cells.training_stats_of(cells.cell_feature_rows(spark, sample_dir)).first()
+    batch = jobs.scored_stream(feeds.condition_window_rows(spark, sample_dir), stats, model)
+    key = ["window_start", "lat_bin", "lon_bin"]
+    joined = streamed.alias("s").join(batch.alias("b"), on=key).collect()
+    assert len(joined) == streamed.count() == batch.count()
+    for r in joined:
+        probs = [r["prob_low"], r["prob_moderate"], r["prob_high"]]
+        assert math.isclose(sum(probs), 1.0, abs_tol=1e-9)
+    assert streamed.select("predicted_level", *key).exceptAll(batch.select("predicted_level", *key)).count() == 0
