@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from .store import state_width
+
 
 def start(stream: DataFrame, sink: str = "parquet", mode: str = "append", checkpoint: str | None = None,
           path: str | None = None, interval: str | None = None, name: str | None = None,
-          options: dict | None = None) -> StreamingQuery:
+          options: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start ``stream`` into ``sink`` (parquet, json, console, memory, kafka, ...).
 
     ``interval`` sets a processing-time trigger ("30 seconds"); without it the
@@ -25,7 +27,8 @@ def start(stream: DataFrame, sink: str = "parquet", mode: str = "append", checkp
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start()
+    with state_width(stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 def preview(spark: SparkSession, stream: DataFrame, name: str, mode: str = "append",
