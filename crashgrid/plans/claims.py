@@ -155,3 +155,19 @@ def claim_link_coverage(spark: SparkSession, src: str) -> DataFrame:
         F.count(F.lit(1)).alias("claims"),
         F.count_if(F.col("police_matches") > 0).alias("linked_claims"))
     return out.withColumn("linked_share", F.col("linked_claims") / F.col("claims"))
+
+
+def municipality_trend(spark: SparkSession, src: str) -> DataFrame:
+    """Per municipality and year: crash facts, summed crashes and the severity mix.
+
+    Shows whether a municipality's hotspots are growing or fading and whether
+    its crashes are getting more severe.
+    """
+    facts_ = crash_fact_rows(spark, src)
+    sev = F.col("crash_severity")
+    return facts_.groupBy("municipality", "year").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.sum("total_crashes").cast("long").alias("crashes"),
+        F.count_if(sev == "severe").alias("severe_facts"),
+        F.count_if(sev == "moderate").alias("moderate_facts"),
+        F.count_if(sev == "minor").alias("minor_facts"))
