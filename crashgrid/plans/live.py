@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..ml import features as fx
 from ..operators import serving, windows
 from ..operators.live import complete_live
 from ..session import materialize, run_path
