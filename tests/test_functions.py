@@ -113,3 +113,15 @@ def test_binarize_and_dedupe(spark):
     out = binarize(df, {"a": "Yes", "b": "yes"}).collect()
     assert [(r["a"], r["b"]) for r in out] == [(1, 1), (0, 0), (1, 1)]
     assert dedupe(df).count() == 2
+
+
+def test_site_csv_with_quoted_commas(spark, tmp_path):
+    from crashgrid.sources.sites import load_sites, read_site_csv
+    # A made-up two-site export; the first address holds a comma inside quotes.
+    path = tmp_path / "sites.csv"
+    path.write_text('addressString,fullAddress,score,precision,faults,X,Y,Notes\n'
+                    '"1 Main St, Alder","1 Main St, Alder, Harbour",90,BLOCK,,-122.95,49.179,\n'
+                    '2 Side Rd,"2 Side Rd, Elder",80,ADDRESS,,,,no pin\n')
+    rows = load_sites(read_site_csv(spark, str(path))).collect()
+    assert [(r["city"], r["latitude"], r["longitude"], r["point"]) for r in rows] == [
+        ("1 Main St, Alder, Harbour", 49.179, -122.95, "49.179,-122.95")]
