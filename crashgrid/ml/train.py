@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,16 +53,39 @@ def tuning_grid(trees=(50, 100, 150), depths=(5, 10, 15), bins=(32, 64)) -> list
     return [{"numTrees": t, "maxDepth": d, "maxBins": b} for t in trees for d in depths for b in bins]
 
 
+def fold_column(key_cols, folds: int, seed: int = FOREST_SEED):
+    """Fold number 0..folds-1 from a seeded hash of the key: the same for any partitioning."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols], F.lit(seed), F.lit("fold")), F.lit(folds)).cast("int")
+
+
 def tune_forest(train: DataFrame, grid: list[dict], folds: int = 5, seed: int = FOREST_SEED,
-                parallelism: int = 4):
-    """Cross-validated accuracy per setting; the best (first maximum in grid order) is refit."""
-    clf = forest()
-    pipe = Pipeline(stages=fx.preprocessing() + [clf])
-    maps = [{getattr(clf, k): v for k, v in setting.items()} for setting in grid]
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        numFolds=folds, seed=seed, parallelism=parallelism)
-    return cv.fit(fx.with_label(train))
+                parallelism: int = 4, key_cols=fx.KEY):
+    """Mean k-fold accuracy of every forest setting, and the best setting refit on all rows.
+
+    Folds come from a seeded hash of the cell key, so they do not depend on how
+    the rows are partitioned.  Each (setting, fold) fit is an independent Spark
+    job; they are submitted from a pool of plain threads.  Returns the mean
+    accuracies in grid order, the index of the best setting (first maximum in
+    grid order) and its refit pipeline model.
+    """
+    labelled = fx.with_label(train).withColumn("_fold", fold_column(key_cols, folds, seed))
+    evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
+
+    def score(task):
+        setting, k = task
+        params = {"num_trees": setting["numTrees"], "max_depth": setting["maxDepth"], "max_bins": setting["maxBins"]}
+        model = forest_pipeline(**params).fit(labelled.where(F.col("_fold") != k))
+        return evaluator.evaluate(model.transform(labelled.where(F.col("_fold") == k)))
+
+    tasks = [(setting, k) for setting in grid for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        accuracies = list(pool.map(score, tasks))
+    means = [sum(accuracies[i * folds:(i + 1) * folds]) / folds for i in range(len(grid))]
+    best = max(range(len(grid)), key=lambda i: (means[i], -i))
+    chosen = grid[best]
+    best_model = forest_pipeline(num_trees=chosen["numTrees"], max_depth=chosen["maxDepth"],
+                                 max_bins=chosen["maxBins"]).fit(fx.with_label(train))
+    return means, best, best_model
 
 
 def slot_owners(model: PipelineModel, numeric=fx.NUMERIC_FEATURES, categorical=fx.CATEGORICAL_FEATURES) -> list[str]:

@@ -144,18 +144,16 @@ def per_class_metrics(spark: SparkSession, src: str) -> DataFrame:
 
 
 def risk_forest_tuning(spark: SparkSession, src: str, grid: list[dict] | None = None) -> DataFrame:
-    """Five-fold cross-validated accuracy per forest setting; the best is refit and saved."""
+    """Five-fold cross-validated accuracy per forest setting; the best is refit and saved with the results."""
     grid = grid or train.tuning_grid()
     rows = materialize(labelled(spark, src))
-    cv_model = train.tune_forest(rows.where(F.col("split") == "train"), grid,
-                                 parallelism=max(1, spark.sparkContext.defaultParallelism))
-    results = [(g["numTrees"], g["maxDepth"], g["maxBins"], float(m)) for g, m in zip(grid, cv_model.avgMetrics)]
-    best_i = max(range(len(results)), key=lambda i: (results[i][3], -i))
+    means, best_i, best_model = train.tune_forest(rows.where(F.col("split") == "train"), grid,
+                                                  parallelism=max(1, spark.sparkContext.defaultParallelism))
     table = spark.createDataFrame(
-        [(t, d, b, m, i == best_i) for i, (t, d, b, m) in enumerate(results)],
+        [(g["numTrees"], g["maxDepth"], g["maxBins"], float(m), i == best_i) for i, (g, m) in enumerate(zip(grid, means))],
         "num_trees int, max_depth int, max_bins int, mean_accuracy double, best boolean")
     write_table(table, table_path(spark, src, "forest_cv_results"))
-    train.save_model(cv_model.bestModel, model_path(spark, src, "risk_forest_tuned"))
+    train.save_model(best_model, model_path(spark, src, "risk_forest_tuned"))
     return spark.read.parquet(table_path(spark, src, "forest_cv_results"))
 
 
