@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -108,10 +108,44 @@ def top_k_pipeline(numeric: list[str], categorical: list[str], max_bins: int) ->
     return Pipeline(stages=stages)
 
 
-def boosted_pipeline(rounds: int = 100, categorical=None, parallelism: int = 3) -> Pipeline:
-    """Gradient-boosted trees, one-vs-rest over the three tiers."""
-    cats = categorical if categorical is not None else [c for c in fx.CATEGORICAL_FEATURES if c != "time_period"]
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=rounds, seed=FOREST_SEED)
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=parallelism)
-    return Pipeline(stages=[fx.indexer(cats), fx.encoder(cats), fx.assembler(fx.NUMERIC_FEATURES, cats),
-                            fx.scaler(), ovr])
+def boosted_categoricals() -> list[str]:
+    """The boosted model's categoricals: all but the time of day."""
+    return [c for c in fx.CATEGORICAL_FEATURES if c != "time_period"]
+
+
+def fit_boosted(train: DataFrame, rounds: int = 100, categorical=None, classes: int = len(fx.LEVELS)) -> PipelineModel:
+    """One-vs-rest gradient-boosted trees: one binary model per tier, after shared preprocessing.
+
+    The per-tier fits are independent Spark jobs submitted from plain worker
+    threads.  Each binary model writes its own raw-score column; the predicted
+    tier is the one with the largest positive margin (see :func:`predict_boosted`).
+    """
+    cats = categorical if categorical is not None else boosted_categoricals()
+    prep = Pipeline(stages=[fx.indexer(cats), fx.encoder(cats), fx.assembler(fx.NUMERIC_FEATURES, cats),
+                            fx.scaler()]).fit(train)
+    data = prep.transform(train).select("features", "label").persist()
+    try:
+        def fit_class(c: int):
+            binary = data.withColumn("_is_class", (F.col("label") == float(c)).cast("double"))
+            gbt = GBTClassifier(featuresCol="features", labelCol="_is_class", maxIter=rounds, seed=FOREST_SEED)
+            model = gbt.fit(binary)
+            return (model.setRawPredictionCol(f"_raw{c}").setPredictionCol(f"_pred{c}")
+                    .setProbabilityCol(f"_prob{c}"))
+        with ThreadPoolExecutor(max_workers=classes) as pool:
+            per_class = list(pool.map(fit_class, range(classes)))
+    finally:
+        data.unpersist()
+    return PipelineModel(stages=list(prep.stages) + per_class)
+
+
+def predict_boosted(model: PipelineModel, rows: DataFrame, keep: list[str], classes: int = len(fx.LEVELS)) -> DataFrame:
+    """Predicted tier: the class whose binary model gives the largest margin (first on ties)."""
+    scored = model.transform(rows)
+    margins = [vector_to_array(F.col(f"_raw{c}"))[1] for c in range(classes)]
+    best = F.lit(classes - 1).cast("double")
+    for c in reversed(range(classes - 1)):
+        beats_rest = F.lit(True)
+        for d in range(c + 1, classes):
+            beats_rest = beats_rest & (margins[c] >= margins[d])
+        best = F.when(beats_rest, float(c)).otherwise(best)
+    return scored.select(*keep, best.alias("prediction"))

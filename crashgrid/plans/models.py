@@ -190,10 +190,10 @@ def top_feature_retrain(spark: SparkSession, src: str, k: int = 10) -> DataFrame
 
 
 def boosted_risk_training(spark: SparkSession, src: str, rounds: int = 100) -> DataFrame:
-    """One-vs-rest boosted trees on six categoricals and 24 numerics; test-cell predictions."""
+    """One-vs-rest boosted trees (100 rounds) on six categoricals and 24 numerics; test-cell predictions."""
     rows = materialize(fx.with_label(labelled(spark, src)))
-    model = train.boosted_pipeline(rounds).fit(rows.where(F.col("split") == "train"))
-    scored = model.transform(rows.where(F.col("split") == "test"))
+    model = train.fit_boosted(rows.where(F.col("split") == "train"), rounds)
+    scored = train.predict_boosted(model, rows.where(F.col("split") == "test"), [*fx.KEY, "hotspot_risk_level"])
     return scored.select(*fx.KEY, "hotspot_risk_level", fx.decode_level(F.col("prediction")).alias("predicted_level"))
 
 
@@ -205,8 +205,8 @@ def stratified_fold_scores(spark: SparkSession, src: str, folds: int = 5, rounds
     rows = materialize(rows.withColumn("fold", F.pmod(F.col("_pos"), F.lit(folds)).cast("int")))
 
     def score_fold(k: int):
-        model = train.boosted_pipeline(rounds).fit(rows.where(F.col("fold") != k))
-        scored = model.transform(rows.where(F.col("fold") == k)).withColumn(
+        model = train.fit_boosted(rows.where(F.col("fold") != k), rounds)
+        scored = train.predict_boosted(model, rows.where(F.col("fold") == k), ["hotspot_risk_level"]).withColumn(
             "predicted_level", fx.decode_level(F.col("prediction")))
         m = metrics.weighted_metrics(scored).first()
         return (str(k), int(m["test_rows"]), m["accuracy"], m["weighted_f1"])
