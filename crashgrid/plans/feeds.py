@@ -185,3 +185,18 @@ def hourly_speed_profile(spark: SparkSession, src: str) -> DataFrame:
         exact_avg(F.col("avg_speed")).alias("mean_speed"),
         exact_avg(F.col("avg_flow_speed")).alias("mean_flow_speed"))
     return out.withColumn("speed_ratio", F.try_divide(F.col("mean_speed"), F.col("mean_flow_speed")))
+
+
+def feed_gap_report(spark: SparkSession, src: str) -> DataFrame:
+    """Per polling point and UTC day: minutes with a weather window but no traffic window, and
+    the reverse, to find pollers that fail silently.  Built from one union and two aggregations,
+    without a join, so a busy point is combined inside each task."""
+    def minutes(df: DataFrame, kind: str) -> DataFrame:
+        return df.select("latitude", "longitude", "window_start", F.lit(kind).alias("kind"))
+    both = minutes(weather_window_rows(spark, src), "w").unionByName(minutes(traffic_window_rows(spark, src), "t"))
+    per_minute = both.groupBy("latitude", "longitude", "window_start").agg(
+        F.max(F.col("kind") == "w").alias("has_weather"), F.max(F.col("kind") == "t").alias("has_traffic"))
+    return per_minute.groupBy("latitude", "longitude", utc_day(F.col("window_start")).alias("day")).agg(
+        F.count_if(F.col("has_weather") & ~F.col("has_traffic")).alias("weather_only_minutes"),
+        F.count_if(F.col("has_traffic") & ~F.col("has_weather")).alias("traffic_only_minutes"),
+        F.count_if(F.col("has_weather") & F.col("has_traffic")).alias("joined_minutes"))
