@@ -84,7 +84,8 @@ def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Reco
         found = [np.empty((0, 2), np.int64)]
         for tile, other in zip(batch.column(0), batch.column(1)):
             x, y = tile.values.to_numpy(), other.values.to_numpy()
-            i, j = np.nonzero(np.bitwise_count(x[:, None] ^ y[None, :]) <= radius)
+            # Unsigned, as numpy counts the bits of a signed number's absolute value.
+            i, j = np.nonzero(np.bitwise_count((x[:, None] ^ y[None, :]).view(np.uint64)) <= radius)
             links = np.stack([x[i], y[j]], 1)[x[i] != y[j]]
             if len(links):
                 found.append(spanning(links))
@@ -130,8 +131,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     hidden = fresh_name(docs, "group_key")
     marked = materialize(add_fingerprints(docs.withColumn(hidden, column(key)), shingle, text, name, [*kept, hidden]))
     groups = _groups(marked, hidden, name, radius)
-    return marked.join(groups, F.col(f"`{name}`.bits") == F.col("of_bits")).select(
-        *(marked[c] for c in kept), column(name).withField("group", F.col("group")).alias(name))
+    return marked.join(groups, marked[name].bits == groups.of_bits).select(
+        *(marked[c] for c in kept), marked[name].withField("group", groups["group"]).alias(name))
 
 
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
