@@ -82,7 +82,7 @@ def count_grams(docs: DataFrame, n: int, text: str = "text", group: str | None =
                 [pa.array([key] * len(codes), pa.string()), pa.array(codes.astype(np.int64)),
                  pa.array(counts.astype(np.int64))], ["group", "gram", "count"])
 
-    partial = docs.select(column(text), grouped.alias("group")).mapInArrow(run, "group string, gram long, count long")
+    partial = docs.select(column(text).alias("text"), grouped.alias("group")).mapInArrow(run, "group string, gram long, count long")
     return partial.groupBy("group", "gram").agg(F.sum("count").alias("count"))
 
 

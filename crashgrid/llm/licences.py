@@ -78,6 +78,6 @@ def scan_licences(docs: DataFrame, known: DataFrame, notices: dict[str, str] = N
     rows = docs.select(*map(column, kept), canonical_lines(column(text)).alias("canonical lines"))
     rows = rows.select(*map(column, kept), digest(column("canonical lines")).alias("canonical digest"), F.array_sort(F.array_distinct(
         F.filter(F.transform(column("canonical lines"), lambda line: F.try_element_at(named, line)), lambda x: x.isNotNull()))).alias("canonical notices"))
-    found = rows.join(licences, column("canonical digest") == F.col("of_digest"), "left")
+    found = rows.join(licences, rows["canonical digest"] == licences["of_digest"], "left")
     return found.select(*(rows[c] for c in kept), F.struct(
-        F.col("licence").alias("whole"), F.coalesce("canonical notices", F.array().cast("array<string>")).alias("notices")).alias(name))
+        licences["licence"].alias("whole"), F.coalesce(rows["canonical notices"], F.array().cast("array<string>")).alias("notices")).alias(name))

@@ -96,14 +96,14 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", name:
     kept = docs.columns if carry is None else carry
     group = fresh_name(docs, "band_lang")
     scored = materialize(score_quality(docs.withColumn(group, column(lang).cast("string")), model, text, name, [*kept, group]))
-    found = column(name)
+    found = scored[name]
     failed = (found.n_words < min_words) | (found.n_repeat_words > max_repeat_share * found.n_words)
     low, high = (F.percentile_approx(found.log_perplexity, q, 1000) for q in (0.25, 0.75))
     # Stored, so that Spark sees the table's size and broadcasts it only while it is small.
     bands = materialize(scored.where(~failed).groupBy(column(group).alias("of_lang")).agg(low.alias("low"), high.alias("high")).select(
         "of_lang", (F.col("low") - width * (F.col("high") - F.col("low"))).alias("from"),
         (F.col("high") + width * (F.col("high") - F.col("low"))).alias("to")))
-    inside = found.log_perplexity.between(F.col("from"), F.col("to"))
-    return scored.join(bands, column(group).eqNullSafe(F.col("of_lang")), "left").select(
+    inside = found.log_perplexity.between(bands["from"], bands["to"])
+    return scored.join(bands, scored[group].eqNullSafe(bands["of_lang"]), "left").select(
         *(scored[c] for c in kept),
         found.withField("base_failed", failed).withField("kept", ~failed & F.coalesce(inside, F.lit(False))).alias(name))

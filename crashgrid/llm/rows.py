@@ -53,7 +53,7 @@ def add_results(docs: DataFrame, inputs: list[str], name: str, result: StructTyp
     by default; a narrow list keeps texts out of the way back to the JVM.
     """
     kept = docs.columns if carry is None else carry
-    source = docs.select(*[column(c).alias(f"input {i}") for i, c in enumerate(inputs)], *[column(c) for c in kept])
+    source = docs.select(*[column(c).alias(fresh_name(docs, f"input {i}")) for i, c in enumerate(inputs)], *[column(c) for c in kept])
     schema = StructType([*(docs.schema[c] for c in kept), StructField(name, result)])
     n = len(inputs)
     fields = [pa.field(f.name, to_arrow_type(f.dataType)) for f in result.fields]

@@ -35,8 +35,8 @@ def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     sizes = ranged.groupBy(F.col(part).alias("of_part")).agg(F.count(F.lit(1)).alias("size"))
     # One row per range.
     starts = sizes.select("of_part", (F.sum("size").over(Window.orderBy("of_part")) - F.col("size")).alias("start"))
-    return ranged.join(F.broadcast(starts), F.col(part) == F.col("of_part")).select(
-        *map(column, rows.columns), (F.col("start") + F.col(place)).alias(name))
+    return ranged.join(F.broadcast(starts), ranged[part] == starts["of_part"]).select(
+        *(ranged[c] for c in rows.columns), (starts["start"] + ranged[place]).alias(name))
 
 
 def permuted(number: Column, total: int, seed: int) -> Column:

@@ -49,6 +49,6 @@ def match_lists(captures: DataFrame, changes: DataFrame, url: str = "url", fetch
     active = (F.col("asked_time") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("asked_time") < F.col("valid_to")))
     hits = asked.withColumn("entry", F.explode(above)).join(list_intervals(changes), "entry").where(active).groupBy(
         "asked_host", "asked_time").agg(F.sort_array(F.collect_set(F.struct("list", "entry"))).alias("hits"))
-    found = keyed.join(hits, (F.col(host) == F.col("asked_host")) & (F.col(time) == F.col("asked_time")), "left")
+    found = keyed.join(hits, (keyed[host] == hits["asked_host"]) & (keyed[time] == hits["asked_time"]), "left")
     return found.select(*(keyed[c] for c in captures.columns), F.coalesce(
-        "hits", F.array().cast("array<struct<list:string,entry:string>>")).alias(name))
+        hits["hits"], F.array().cast("array<struct<list:string,entry:string>>")).alias(name))
