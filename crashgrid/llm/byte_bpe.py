@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from crashgrid.llm.rows import add_results
 from crashgrid.llm.vocabulary import SPLIT_PATTERN
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 PAIR = 1 << 20
 
 
@@ -169,7 +169,7 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", nam
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
-        token_of = _replay_of(shared)[0].tokens.__getitem__
+        token_of = {rank: token for token, rank in shared.value.items()}.__getitem__
         return lambda packed: [[b"".join(map(token_of, np.frombuffer(p or b"", "<u4").tolist())) for p in packed]]
 
     return add_results(tokens, [ids], name, StructType([StructField("bytes", BinaryType())]), start, carry)
