@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import serving, windows
+from ..operators import windows
 from ..operators.live import complete_live
 from ..session import materialize, run_path
 from ..sources import feeds as feeds_source
@@ -42,21 +42,30 @@ def traffic_minute_windows(spark: SparkSession, src: str) -> DataFrame:
 def sliding_traffic_windows(spark: SparkSession, src: str) -> DataFrame:
     """Ten-minute traffic windows sliding by one minute, streamed into a stored table."""
     run = run_path(spark, "sliding_traffic_windows")
-    query = store.start_upsert(jobs.sliding_window_stream(spark, src), f"{run}/store", f"{run}/checkpoint")
+    stream = jobs.sliding_window_stream(spark, src)
+    query = store.start_upsert(stream, f"{run}/store", f"{run}/checkpoint")
     store.run_to_end(query)
     latest = store.read_latest(spark, f"{run}/store", jobs.WINDOW_KEY)
-    batch = feeds.sliding_traffic_window_rows(spark, src)
-    return batch.limit(0) if latest is None else latest.select(*batch.columns)
+    return spark.createDataFrame([], stream.schema) if latest is None else latest.select(*stream.columns)
 
 
 def _decoded_stream(spark: SparkSession, src: str, feed: str) -> DataFrame:
     run = run_path(spark, f"{feed}_message_decode")
     msgs = feeds_source.stream_message_table(spark, src, f"{feed}_messages")
     decode = feeds_source.decode_weather if feed == "weather" else feeds_source.decode_traffic
-    query = store.start_append(decode(msgs), f"{run}/rows", f"{run}/checkpoint")
-    store.run_to_end(query)
-    batch_schema = decode(feeds_source.read_message_table(spark, src, f"{feed}_messages")).schema
-    return spark.read.schema(batch_schema).parquet(f"{run}/rows")
+    return _appended(spark, decode(msgs), run)
+
+
+def _appended(spark: SparkSession, stream: DataFrame, run: str) -> DataFrame:
+    """Run an append-only stream to the end of its input and read what it wrote."""
+    store.run_to_end(store.start_append(stream, f"{run}/rows", f"{run}/checkpoint"))
+    return spark.read.schema(stream.schema).parquet(f"{run}/rows")
+
+
+def _joined_to_end(spark: SparkSession, src: str, run: str) -> DataFrame:
+    """The joined condition stream over a whole topic, ended so that every window closes."""
+    feeds_source.write_end_message(spark, f"{run}/end")
+    return jobs.condition_stream(spark, src, f"{run}/end")
 
 
 def weather_message_decode(spark: SparkSession, src: str) -> DataFrame:
@@ -97,24 +106,13 @@ def weather_traffic_snapshot_join(spark: SparkSession, src: str) -> DataFrame:
 def raw_reading_join(spark: SparkSession, src: str) -> DataFrame:
     """Weather and traffic readings paired per point and minute by a stream-stream join."""
     run = run_path(spark, "raw_reading_join")
-    query = store.start_append(jobs.reading_pairs_stream(spark, src), f"{run}/rows", f"{run}/checkpoint")
-    store.run_to_end(query)
-    batch = feeds.raw_reading_join(spark, src)
-    return spark.read.schema(batch.schema).parquet(f"{run}/rows")
-
-
-def _streamed_conditions(spark: SparkSession, src: str) -> DataFrame:
-    run = run_path(spark, "live_condition_join")
-    query = store.start_append(jobs.condition_stream(spark, src), f"{run}/rows", f"{run}/checkpoint")
-    store.run_to_end(query)
-    batch = feeds.condition_window_rows(spark, src)
-    streamed = spark.read.schema(batch.schema).parquet(f"{run}/rows")
-    return jobs.drain(streamed, batch, jobs.WINDOW_KEY)
+    return _appended(spark, jobs.reading_pairs_stream(spark, src), run)
 
 
 def live_condition_join(spark: SparkSession, src: str) -> DataFrame:
     """Weather and traffic window streams joined per point and minute."""
-    return _streamed_conditions(spark, src)
+    run = run_path(spark, "live_condition_join")
+    return _appended(spark, _joined_to_end(spark, src, run), run)
 
 
 def _training_stats(spark: SparkSession, src: str):
@@ -133,22 +131,20 @@ def live_hotspot_scoring(spark: SparkSession, src: str) -> DataFrame:
     keep = ["window_start", "lat_bin", "lon_bin", "municipality", "time_period", "avg_temp", "avg_speed",
             "predicted_level", "prob_low", "prob_moderate", "prob_high"]
     run = run_path(spark, "live_hotspot_scoring")
-    scored = jobs.scored_stream(jobs.condition_stream(spark, src), stats, model)
-    query = store.start_append(scored.select(*keep), f"{run}/rows", f"{run}/checkpoint")
-    store.run_to_end(query)
-    batch = jobs.scored_stream(feeds.condition_window_rows(spark, src), stats, model).select(*keep)
-    streamed = spark.read.schema(batch.schema).parquet(f"{run}/rows")
-    return jobs.drain(streamed, batch, ["window_start", "lat_bin", "lon_bin"])
+    scored = jobs.scored_stream(_joined_to_end(spark, src, run), stats, model)
+    return _appended(spark, scored.select(*keep), run)
 
 
-def _serve(spark: SparkSession, stream: DataFrame, kind: str, mode: str = "update") -> DataFrame:
-    run = run_path(spark, f"latest_{kind}_records")
+def _serve(spark: SparkSession, stream: DataFrame, kind: str, mode: str = "update", run: str | None = None) -> DataFrame:
+    run = run or run_path(spark, f"latest_{kind}_records")
     query = store.start_upsert(stream, f"{run}/store", f"{run}/checkpoint", mode=mode,
                                prepare=lambda batch: jobs.latest_records(batch, kind),
                                key=["key"], order=["window_start"])
     store.run_to_end(query)
     latest = store.read_latest(spark, f"{run}/store", ["key"], order=["window_start"])
-    return None if latest is None else latest.drop(store.BATCH)
+    if latest is None:
+        return jobs.latest_records(spark.createDataFrame([], stream.schema), kind)
+    return latest.drop(store.BATCH)
 
 
 def latest_weather_records(spark: SparkSession, src: str) -> DataFrame:
@@ -165,18 +161,12 @@ def latest_hotspot_records(spark: SparkSession, src: str) -> DataFrame:
     """One serving record per municipality and cell with the newest live risk prediction."""
     model = models.forest_model(spark, src)
     stats = _training_stats(spark, src)
-    scored = jobs.scored_stream(jobs.condition_stream(spark, src), stats, model)
+    run = run_path(spark, "latest_hotspot_records")
+    scored = jobs.scored_stream(_joined_to_end(spark, src, run), stats, model)
     cols = ["window_start", "lat_bin", "lon_bin", "municipality", "last_weather", "last_weather_description",
             "avg_temp", "max_rain", "max_snow", "avg_speed", "avg_flow_speed", "avg_travel_time",
             "avg_flow_travel_time", "predicted_level"]
-    streamed = _serve(spark, scored.select(*cols), "hotspot", mode="append")
-    batch = serving.newest_per_key(serving.hotspot_records(
-        jobs.scored_stream(feeds.condition_window_rows(spark, src), stats, model).select(*cols)))
-    if streamed is None:
-        return batch
-    # Cells whose windows were still open at the end of the input come from the batch form.
-    both = streamed.unionByName(batch.join(streamed.select("key"), on="key", how="left_anti"))
-    return both
+    return _serve(spark, scored.select(*cols), "hotspot", mode="append", run=run)
 
 
 def live_risk_shift(spark: SparkSession, src: str) -> DataFrame:
@@ -184,7 +174,7 @@ def live_risk_shift(spark: SparkSession, src: str) -> DataFrame:
 
     ``shift`` is the live tier's rank minus the historical one (low 0, moderate
     1, high 2): positive where current conditions make a cell riskier than its
-    crash history alone.  Rows whose cell has no crash history are left out.
+    crash history alone, null for cells without crash history.
     """
     scored = live_hotspot_scoring(spark, src)
     history = cells.hotspot_risk_tiers(spark, src).select(
@@ -195,7 +185,7 @@ def live_risk_shift(spark: SparkSession, src: str) -> DataFrame:
         for name, r in rank.items():
             out = F.when(col == name, r).otherwise(out)
         return out
-    joined = scored.join(history, on=["lat_bin", "lon_bin", "time_period"], how="inner")
+    joined = scored.join(history, on=["lat_bin", "lon_bin", "time_period"], how="left")
     return joined.select("window_start", "lat_bin", "lon_bin", "time_period", "municipality", "predicted_level",
                          "historical_level",
                          (level_rank(F.col("predicted_level")) - level_rank(F.col("historical_level"))).alias("shift"))

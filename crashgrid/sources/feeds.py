@@ -7,6 +7,8 @@ messages, a file stream, or a Kafka subscription.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType, VariantType
@@ -42,19 +44,28 @@ def stream_message_table(spark: SparkSession, source_dir: str, name: str,
                          max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
     """The same stored topic read as a stream.
 
-    Files named ``<name>.parquet`` or ``<name>-<part>.parquet`` in ``source_dir``
-    are the topic; files that appear later are picked up by later micro-batches.
+    Files or folders of part files named ``<name>.parquet`` or
+    ``<name>-<part>.parquet`` in ``source_dir`` are the topic; those that appear
+    later are picked up by later micro-batches.
     """
-    reader = (spark.readStream.format("parquet").schema(MESSAGES)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.format("parquet").schema(MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(source_dir)
+    stream = reader.load(f"{source_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
     # A micro-batch read from a few large files arrives in few partitions; spread
     # the messages so every core shares the JSON decoding.
     return stream.repartition(spread_to) if spread_to else stream
 
 
+def write_end_message(spark: SparkSession, path: str) -> None:
+    """Write a message dated far in the future, which closes every window of a stream that reads it.
+
+    Only for streams whose input ends: whatever comes after it is late.
+    """
+    message = (None, b'{"date": "9999-01-01T00:00:00+00:00"}', "end", -1, -1, datetime(9999, 1, 1), 0)
+    spark.createDataFrame([message], MESSAGES).write.parquet(path)
+
+
 def subscribe(spark: SparkSession, servers: str, topic: str,
               starting_offsets: str = "latest") -> DataFrame:
     """Subscribe to a Kafka topic (needs the Kafka connector on the classpath)."""

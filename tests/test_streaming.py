@@ -133,3 +133,32 @@ def test_store_compaction_keeps_state(spark, tmp_path):
     after = {r["key"]: r["v"] for r in store.read_latest(spark, path, ["key"], ["window_start"]).collect()}
     assert before == {"a": 3.0, "b": 2.0}
     assert after == {"a": 3.0, "b": 2.0, "c": 4.0}  # an older window for b does not replace the newer one
+
+
+def test_topics_stored_as_folders_of_parts(spark, sample_dir, tmp_path):
+    for name in ("weather_messages", "traffic_messages"):
+        spark.read.parquet(f"{sample_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    # Another table whose name only starts like the topic's is not part of it.
+    spark.read.parquet(f"{sample_dir}/weather_messages.parquet").write.parquet(f"{tmp_path}/weather_messages_old.parquet")
+    for job in (live.weather_message_decode, live.traffic_minute_windows, live.live_condition_join, live.latest_traffic_records):
+        rows = job(spark, str(tmp_path)).count()
+        assert rows == job(spark, sample_dir).count() > 0
+
+
+def test_newest_window_wins_for_every_hotspot(spark, sample_dir):
+    scored = live.live_hotspot_scoring(spark, sample_dir)
+    newest = {tuple(r) for r in scored.groupBy("lat_bin", "lon_bin", "municipality").agg(F.max("window_start")).collect()}
+    records = live.latest_hotspot_records(spark, sample_dir).select("value", "municipality", "window_start").collect()
+    found = {(v["latitude"], v["longitude"], r.municipality, r.window_start) for r in records for v in [json.loads(r.value)]}
+    assert {f[:2] + f[3:] for f in found} == {n[:2] + n[3:] for n in newest}
+
+
+def test_served_tables_of_an_empty_topic_are_empty(spark, sample_dir, tmp_path):
+    for name in ("weather_messages", "traffic_messages"):
+        spark.read.parquet(f"{sample_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert live.latest_weather_records(spark, str(tmp_path)).count() == 0
+    assert live.live_condition_join(spark, str(tmp_path)).count() == 0
+
+
+def test_live_risk_shift_keeps_cells_without_history(spark, sample_dir):
+    assert live.live_risk_shift(spark, sample_dir).count() == live.live_hotspot_scoring(spark, sample_dir).count()
