@@ -2,7 +2,10 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from crashgrid.plans import feeds
+from crashgrid.sources import replies
 
 WEATHER = ["name", "latitude", "longitude", "date", "weather", "weather_description", "temp", "visibility",
            "clouds", "rain", "snow"]
@@ -30,3 +33,12 @@ def test_traffic_messages_round_trip(spark, odd_dir):
     values = [json.loads(m["value"]) for m in messages]
     assert {m["key"] for m in messages} <= {"traffic"}
     assert as_rows(readings, TRAFFIC) == as_rows(values, TRAFFIC)
+
+
+def test_odd_replies_give_nulls(spark):
+    """Made-up replies: a point without a comma and a visibility beyond 32 bits."""
+    flow = spark.createDataFrame([("49.1", 200, '{"flowSegmentData": {"currentSpeed": 30}}')], "point string, http_status int, body string")
+    row = replies.flatten_traffic(flow.withColumn("requested_at", F.current_timestamp())).first()
+    assert (row.latitude, row.longitude, row.current_speed) == (49.1, None, 30)
+    weather = spark.createDataFrame([("a", 200, '{"visibility": 99999999999}')], "site_address string, http_status int, body string")
+    assert replies.flatten_weather(weather.withColumn("requested_at", F.current_timestamp())).first().visibility is None
