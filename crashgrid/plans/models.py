@@ -16,6 +16,8 @@ from ..sources.tables import write_table
 from . import cells
 
 FOREST = "risk_forest"
+# Written last, so a save that broke off is not taken for a model.
+SAVED = "_saved"
 
 
 def labelled(spark: SparkSession, src: str) -> DataFrame:
@@ -86,6 +88,7 @@ def _train_and_save(spark: SparkSession, src: str):
     model = train.train_forest(rows.where(F.col("split") == "train"))
     path = model_path(spark, src, FOREST)
     train.save_model(model, path)
+    _file(spark, f"{path}/{SAVED}", lambda fs, file: fs.create(file).close())
     return rows, model, path
 
 
@@ -98,10 +101,13 @@ def forest_model(spark: SparkSession, src: str):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/metadata"))
+    """Whether the model at ``path`` was saved to the end."""
+    return _file(spark, f"{path}/{SAVED}", lambda fs, file: fs.exists(file))
+
+
+def _file(spark: SparkSession, path: str, use):
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return use(file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), file)
 
 
 def _test_predictions(model, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,8 @@ def output_root(spark: SparkSession) -> str:
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/") + "/crashgrid"
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     return _strip_scheme(warehouse).rstrip("/") + "/crashgrid"
 
@@ -70,7 +73,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def dataset_tag(source_dir: str) -> str:
     """Short stable tag naming one input folder, so outputs of datasets do not mix."""
     base = os.path.basename(os.path.normpath(source_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:8]
+    whole = source_dir.rstrip("/") if re.match(r"\w[\w+.-]*:", source_dir) else os.path.abspath(source_dir)
+    digest = hashlib.sha1(whole.encode()).hexdigest()[:8]
     return f"{base}-{digest}"
 
 
@@ -98,7 +102,7 @@ def materialize(df):
     recomputing the whole upstream plan.
     """
     spark = df.sparkSession
-    path = f"{_strip_scheme(ensure_checkpoint_dir(spark)).rstrip('/')}/stages/{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stages/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
