@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgrid.llm.rows import column
+from crashgrid.session import materialize
 
 # Usual one-line notices and the licence that each names.
 NOTICES = {
@@ -69,8 +70,9 @@ def scan_licences(docs: DataFrame, known: DataFrame, notices: dict[str, str] = N
     """
     kept = docs.columns if carry is None else carry
     digest = lambda lines: F.when(F.size(lines) > 0, F.sha2(F.array_join(lines, " "), 256))
-    licences = known.select(digest(canonical_lines(F.col("text"))).alias("of_digest"), "licence").dropna().groupBy(
-        "of_digest").agg(F.min("licence").alias("licence"))
+    # Stored, so that Spark sees the table's size and broadcasts it only while it is small.
+    licences = materialize(known.select(digest(canonical_lines(F.col("text"))).alias("of_digest"), "licence").dropna().groupBy(
+        "of_digest").agg(F.min("licence").alias("licence")))
     spark = docs.sparkSession
     lines = spark.createDataFrame(list(notices.items()), "notice string, licence string").select(
         canonical_lines(F.col("notice"))[0].alias("line"), "licence").dropna().distinct()
