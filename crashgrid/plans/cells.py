@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_avg
-from ..operators import cells, risk
+from ..operators import cells, risk, zones
 from ..session import concurrently, materialize, table_path
 from ..sources.tables import write_and_reload
 from . import claims, feeds
@@ -170,3 +170,10 @@ def training_stats_of(features: DataFrame) -> DataFrame:
 
 def training_feature_stats(spark: SparkSession, src: str) -> DataFrame:
     return training_stats_of(cell_feature_rows(spark, src))
+
+
+def hotspot_zones(spark: SparkSession, src: str) -> DataFrame:
+    """High-risk cells with the zone of touching high-risk cells that each belongs to, per time of day."""
+    high = hotspot_risk_tiers(spark, src).where("hotspot_risk_level = 'high'")
+    return zones.merge_cells(high).select("lat_bin", "lon_bin", "time_period", "zone_lat", "zone_lon", "zone_cells",
+                                          "zone_crashes", "zone_risk_score")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import first_int, strip_non_ascii
@@ -146,3 +146,21 @@ def vehicle_type_counts(spark: SparkSession, src: str) -> DataFrame:
 def entity_numeric_correlations(spark: SparkSession, src: str) -> DataFrame:
     """Pearson correlations of the entity extract's numeric columns."""
     return profile.correlations(_raw(spark, src, "police_entity"), ["year", "entity_count", "vehicle_model_year"])
+
+
+def crash_cause_trends(spark: SparkSession, src: str) -> DataFrame:
+    """Vehicles and people per year and contributing factor, the share with severe damage, and the year before.
+
+    A factor counts once per row, in whichever of the four columns it stands.
+    """
+    factors = F.array_distinct(F.array(*(f"contributing_factor_{i}" for i in range(1, 5))))
+    severe = F.lower("damage_severity").isin("severe", "demolished(repair impractical)")
+    count = F.coalesce("entity_count", F.lit(0))
+    named = _raw(spark, src, "police_entity").select("year", F.explode(factors).alias("factor"), count.alias("n"), severe.alias("severe"))
+    yearly = named.where("factor IS NOT NULL").groupBy("year", "factor").agg(
+        F.sum("n").cast("long").alias("entities"), F.sum(F.when(F.col("severe"), F.col("n")).otherwise(0)).cast("long").alias("severe_entities"))
+    # One row per year and factor: few, however many crashes there are.
+    years = Window.partitionBy("factor").orderBy("year")
+    before = F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("entities").over(years))
+    return yearly.select("year", "factor", "entities", "severe_entities",
+                         F.try_divide("severe_entities", "entities").alias("severe_share"), before.alias("previous_entities"))
