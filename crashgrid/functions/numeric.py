@@ -17,3 +17,17 @@ def exact_avg(col: Column) -> Column:
     exact, so the mean is the same however the work is split.
     """
     return F.avg(col.cast(EXACT)).cast("double")
+
+
+def round_exact(col: Column, digits: int) -> Column:
+    """Round the exact value of a double, halves away from zero.
+
+    ``round`` works on the short decimal text, so 1.005, which is slightly less
+    than that, would become 1.01.  ``format_number`` rounds the exact value but
+    takes halves to the even digit; exact halves are those where doubling the
+    value ``digits + 1`` times gives an odd whole number.
+    """
+    doubled = col * F.lit(2.0 ** (digits + 1))
+    half = (doubled == F.floor(doubled)) & (F.pmod(doubled, F.lit(2.0)) == 1)
+    exact = F.replace(F.format_number(col, digits), F.lit(","), F.lit("")).try_cast("double")
+    return F.when(half, F.round(col, digits)).otherwise(F.coalesce(exact, col))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import period_from_hour
 from ..functions.geo import geo_bin
-from ..functions.numeric import exact_avg
+from ..functions.numeric import exact_avg, round_exact
 from ..functions.severity import severity_weight
 from ..session import materialize
 
@@ -113,7 +113,7 @@ def enrich_cells(profiles: DataFrame, conditions: DataFrame) -> DataFrame:
 
 
 def round_columns(df: DataFrame, digits: dict[str, int] = ROUNDING) -> DataFrame:
-    return df.withColumns({c: F.round(F.col(c), d) for c, d in digits.items() if c in df.columns})
+    return df.withColumns({c: round_exact(F.col(c), d) for c, d in digits.items() if c in df.columns})
 
 
 def condition_fill_values(enriched: DataFrame) -> DataFrame:

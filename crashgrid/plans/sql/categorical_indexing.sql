@@ -129,7 +129,7 @@ tr AS (SELECT round((latitude)::VARCHAR::DECIMAL(38,20), 3)::DOUBLE AS lat_bin,
 cc AS (SELECT * FROM wr JOIN tr USING (lat_bin, lon_bin, time_period)),
 en AS (SELECT prof.*, cc.avg_temp, cc.avg_visibility, cc.avg_clouds, cc.max_rain, cc.max_snow, cc.avg_speed, cc.avg_flow_speed, cc.avg_travel_time, cc.avg_flow_travel_time, cc.avg_speed_diff, cc.had_closure, cc.last_weather, cc.last_weather_description FROM prof LEFT JOIN cc USING (lat_bin, lon_bin, time_period)),
 fill AS (SELECT avg(avg_temp::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_avg_temp, avg(avg_visibility::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_avg_visibility, avg(avg_clouds::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_avg_clouds, avg(max_rain::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_max_rain, avg(max_snow::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_max_snow, avg(avg_speed::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_avg_speed, avg(avg_flow_speed::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_avg_flow_speed, avg(avg_travel_time::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_avg_travel_time, avg(avg_flow_travel_time::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_avg_flow_travel_time, avg(avg_speed_diff::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_avg_speed_diff, avg(had_closure::VARCHAR::DECIMAL(38,18))::DOUBLE AS f_had_closure, (SELECT last_weather FROM en WHERE last_weather IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS f_last_weather, (SELECT last_weather_description FROM en WHERE last_weather_description IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS f_last_weather_description FROM en),
-feat AS (SELECT lat_bin AS lat_bin, lon_bin AS lon_bin, time_period AS time_period, year AS year, month AS month, day AS day, municipality AS municipality, region AS region, crash_severity AS crash_severity, weather AS weather, season AS season, road_condition AS road_condition, road_surface AS road_surface, total_crashes AS total_crashes, round((avg_severity_weight)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS avg_severity_weight, round((avg_speed_limit)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS avg_speed_limit, round((avg_total_vehicles_involved)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS avg_total_vehicles_involved, round((avg_total_casualty)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS avg_total_casualty, round((pct_intersection_crash)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS pct_intersection_crash, round((pct_pedestrian_involved)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS pct_pedestrian_involved, round((pct_distraction_involved)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS pct_distraction_involved, round((pct_drug_involved)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS pct_drug_involved, round((pct_impaired_involved)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS pct_impaired_involved, round((pct_speed_involved)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS pct_speed_involved, round((pct_is_weekend)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS pct_is_weekend, round((pct_is_rush_hour)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS pct_is_rush_hour, round((coalesce(avg_temp, f_avg_temp, 0))::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS avg_temp, round((coalesce(avg_visibility, f_avg_visibility, 0))::VARCHAR::DECIMAL(38,20), 0)::DOUBLE AS avg_visibility, round((coalesce(avg_clouds, f_avg_clouds, 0))::VARCHAR::DECIMAL(38,20), 1)::DOUBLE AS avg_clouds, coalesce(max_rain, f_max_rain, 0) AS max_rain, coalesce(max_snow, f_max_snow, 0) AS max_snow, round((coalesce(avg_speed, f_avg_speed, 0))::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS avg_speed, round((coalesce(avg_flow_speed, f_avg_flow_speed, 0))::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS avg_flow_speed, round((coalesce(avg_travel_time, f_avg_travel_time, 0))::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS avg_travel_time, round((coalesce(avg_flow_travel_time, f_avg_flow_travel_time, 0))::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS avg_flow_travel_time, coalesce(avg_speed_diff, f_avg_speed_diff, 0) AS avg_speed_diff, round((coalesce(had_closure, f_had_closure, 0))::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS had_closure, coalesce(last_weather, f_last_weather, 'Unknown') AS last_weather, coalesce(last_weather_description, f_last_weather_description, 'Unknown') AS last_weather_description FROM en CROSS JOIN fill),
+feat AS (SELECT lat_bin AS lat_bin, lon_bin AS lon_bin, time_period AS time_period, year AS year, month AS month, day AS day, municipality AS municipality, region AS region, crash_severity AS crash_severity, weather AS weather, season AS season, road_condition AS road_condition, road_surface AS road_surface, total_crashes AS total_crashes, round(printf('%.20f', (avg_severity_weight)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS avg_severity_weight, round(printf('%.20f', (avg_speed_limit)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS avg_speed_limit, round(printf('%.20f', (avg_total_vehicles_involved)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS avg_total_vehicles_involved, round(printf('%.20f', (avg_total_casualty)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS avg_total_casualty, round(printf('%.20f', (pct_intersection_crash)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS pct_intersection_crash, round(printf('%.20f', (pct_pedestrian_involved)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS pct_pedestrian_involved, round(printf('%.20f', (pct_distraction_involved)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS pct_distraction_involved, round(printf('%.20f', (pct_drug_involved)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS pct_drug_involved, round(printf('%.20f', (pct_impaired_involved)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS pct_impaired_involved, round(printf('%.20f', (pct_speed_involved)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS pct_speed_involved, round(printf('%.20f', (pct_is_weekend)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS pct_is_weekend, round(printf('%.20f', (pct_is_rush_hour)::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS pct_is_rush_hour, round(printf('%.20f', (coalesce(avg_temp, f_avg_temp, 0))::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS avg_temp, round(printf('%.20f', (coalesce(avg_visibility, f_avg_visibility, 0))::DOUBLE)::DECIMAL(38,20), 0)::DOUBLE AS avg_visibility, round(printf('%.20f', (coalesce(avg_clouds, f_avg_clouds, 0))::DOUBLE)::DECIMAL(38,20), 1)::DOUBLE AS avg_clouds, coalesce(max_rain, f_max_rain, 0) AS max_rain, coalesce(max_snow, f_max_snow, 0) AS max_snow, round(printf('%.20f', (coalesce(avg_speed, f_avg_speed, 0))::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS avg_speed, round(printf('%.20f', (coalesce(avg_flow_speed, f_avg_flow_speed, 0))::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS avg_flow_speed, round(printf('%.20f', (coalesce(avg_travel_time, f_avg_travel_time, 0))::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS avg_travel_time, round(printf('%.20f', (coalesce(avg_flow_travel_time, f_avg_flow_travel_time, 0))::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS avg_flow_travel_time, coalesce(avg_speed_diff, f_avg_speed_diff, 0) AS avg_speed_diff, round(printf('%.20f', (coalesce(had_closure, f_had_closure, 0))::DOUBLE)::DECIMAL(38,20), 2)::DOUBLE AS had_closure, coalesce(last_weather, f_last_weather, 'Unknown') AS last_weather, coalesce(last_weather_description, f_last_weather_description, 'Unknown') AS last_weather_description FROM en CROSS JOIN fill),
 idx AS (SELECT 'municipality' AS column_name, municipality AS value, count(*) AS frequency, (row_number() OVER (ORDER BY count(*) DESC, municipality) - 1)::INTEGER AS index FROM feat WHERE municipality IS NOT NULL GROUP BY municipality
 UNION ALL SELECT 'time_period' AS column_name, time_period AS value, count(*) AS frequency, (row_number() OVER (ORDER BY count(*) DESC, time_period) - 1)::INTEGER AS index FROM feat WHERE time_period IS NOT NULL GROUP BY time_period
 UNION ALL SELECT 'weather' AS column_name, weather AS value, count(*) AS frequency, (row_number() OVER (ORDER BY count(*) DESC, weather) - 1)::INTEGER AS index FROM feat WHERE weather IS NOT NULL GROUP BY weather

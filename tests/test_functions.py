@@ -125,3 +125,17 @@ def test_site_csv_with_quoted_commas(spark, tmp_path):
     rows = load_sites(read_site_csv(spark, str(path))).collect()
     assert [(r["city"], r["latitude"], r["longitude"], r["point"]) for r in rows] == [
         ("1 Main St, Alder, Harbour", 49.179, -122.95, "49.179,-122.95")]
+
+
+def test_round_exact(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from crashgrid.functions.numeric import round_exact
+    rng = random.Random(1)
+    values = [0.285, 1.005, 0.125, -0.125, 0.5, 1.5, 2.5, -2.5, 0.0, 1234567.895, 2.675, 49.0625] + [rng.randint(0, 10**6) / 1000 for _ in range(3000)]
+    for digits in (0, 1, 2, 3):
+        rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", round_exact(F.col("v"), digits).alias("r")).collect()
+        for row in rows:
+            assert row.r == float(Decimal(row.v).quantize(Decimal(1).scaleb(-digits), ROUND_HALF_UP)), (row.v, digits)
+    assert spark.range(1).select(round_exact(F.lit(None).cast("double"), 2)).first()[0] is None
