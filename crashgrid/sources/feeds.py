@@ -62,7 +62,8 @@ def write_end_message(spark: SparkSession, path: str) -> None:
 
     Only for streams whose input ends: whatever comes after it is late.
     """
-    message = (None, b'{"date": "9999-01-01T00:00:00+00:00"}', "end", -1, -1, datetime(9999, 1, 1), 0)
+    # With coordinates, as joins drop readings without them before the watermark sees their time.
+    message = (None, b'{"latitude": 0.0, "longitude": 0.0, "date": "9999-01-01T00:00:00+00:00"}', "end", -1, -1, datetime(9999, 1, 1), 0)
     spark.createDataFrame([message], MESSAGES).write.parquet(path)
 
 

@@ -79,6 +79,9 @@ def test_stream_windows_equal_batch(spark, sample_dir):
 
 
 def test_live_join_equals_batch_join(spark, sample_dir):
+    # sf0.01 holds joined windows within the last ten minutes, which only the end message closes.
+    larger = sample_dir.replace("sf0.001", "sf0.01")
+    assert_same(live.live_condition_join(spark, larger), feeds.condition_window_rows(spark, larger))
     assert_same(live.live_condition_join(spark, sample_dir), feeds.condition_window_rows(spark, sample_dir))
 
 
