@@ -18,6 +18,11 @@ FACT_COLUMNS = [
     "speed_involved", "is_weekend", "time_period", "is_rush_hour", "season", "crash_severity",
 ]
 
+# Police columns that facts take over, beside those of the link to claims.
+POLICE_COLUMNS = ["weather", "road_condition", "road_surface", "speed_limit_km_h",
+                  "total_vehicles_involved", "distraction_involved", "drug_involved",
+                  "impaired_involved", "speed_involved", "damage_severity"]
+
 
 def claim_calendar(day: F.Column, month: F.Column, band: F.Column) -> dict[str, F.Column]:
     """Weekday, weekend, month, season, period and rush-hour columns of a claim."""
@@ -37,10 +42,7 @@ def build_facts(claims: DataFrame, police: DataFrame) -> DataFrame:
     """Distinct fact rows of prepared claims paired with prepared police rows."""
     claim_cols = ["latitude", "longitude", "day", "street", "cross_street", "total_crashes",
                   "is_intersection_crash", "time"]
-    police_cols = ["weather", "road_condition", "road_surface", "speed_limit_km_h",
-                   "total_vehicles_involved", "distraction_involved", "drug_involved",
-                   "impaired_involved", "speed_involved", "damage_severity"]
-    pairs = pair_claims_police(claims, police, claim_cols, police_cols)
+    pairs = pair_claims_police(claims, police, claim_cols, POLICE_COLUMNS)
     cal = claim_calendar(F.lower("day"), F.col("month"), F.col("time"))
     derived = pairs.select(
         "latitude", "longitude", "year",

@@ -20,20 +20,41 @@ from .impute import exclude_containing
 CLAIM_LINK_KEYS = ["municipality", "year", "month", "region", "crash_configuration",
                    "total_casualty", "pedestrian", "crash_severity"]
 
+# What entities add to linked reports.
+ENTITY_EXTRAS = ["damage_location", "damage_severity", "pre_action"]
 
-def link_reports(location: DataFrame, factors: DataFrame) -> DataFrame:
+# Police columns from which the claim link keys are made.
+POLICE_LINK_SOURCES = ["municipality", "year", "month", "region", "crash_configuration",
+                       "total_casualty", "pedestrian_involved", "accident_type"]
+
+
+def link_reports(location: DataFrame, factors: DataFrame, flags: list[str] = FACTOR_FLAGS) -> DataFrame:
     """Every pair of location and factors rows equal on the 17 report keys."""
     loc = location.select(*REPORT_KEYS, "municipality")
-    fac = factors.select(*REPORT_KEYS, *FACTOR_FLAGS)
-    return loc.join(fac, on=REPORT_KEYS, how="inner").select(*REPORT_KEYS, "municipality", *FACTOR_FLAGS)
+    fac = factors.select(*REPORT_KEYS, *flags)
+    return loc.join(fac, on=REPORT_KEYS, how="inner").select(*REPORT_KEYS, "municipality", *flags)
 
 
-def link_entities(reports: DataFrame, entity: DataFrame) -> DataFrame:
-    """Distinct link rows extended with the damage columns of matching entities."""
-    extra = ["damage_location", "damage_severity", "pre_action"]
-    left = reports.distinct()
-    right = entity.select(*ENTITY_KEYS, *extra).distinct()
-    return left.join(right, on=ENTITY_KEYS, how="inner").select(*reports.columns, *extra).distinct()
+def link_entities(location: DataFrame, factors: DataFrame, entity: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct ``columns`` (default: all) of linked location, factors and entity rows.
+
+    Every input is cut to what a later join or the result needs and made
+    distinct before it is joined, so repeats never multiply.
+    """
+    columns = columns or [*REPORT_KEYS, "municipality", *FACTOR_FLAGS, *ENTITY_EXTRAS]
+    wanted = [c for c in FACTOR_FLAGS if c in columns]
+    reports = link_reports(location.select(*REPORT_KEYS, "municipality").distinct(),
+                           factors.select(*REPORT_KEYS, *wanted).distinct(), wanted)
+    reports = _distinct_columns(reports, [c for c in reports.columns if c in columns or c in ENTITY_KEYS])
+    extras = [c for c in ENTITY_EXTRAS if c in columns]
+    entities = entity.select(*ENTITY_KEYS, *extras).distinct()
+    return _distinct_columns(reports.join(entities, on=ENTITY_KEYS, how="inner"), columns)
+
+
+def _distinct_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of distinct ``rows``, made distinct again only where a column was dropped."""
+    narrowed = rows.select(*columns)
+    return narrowed.distinct() if set(rows.columns) - set(columns) else narrowed
 
 
 def prepare_claims(claims_clean: DataFrame) -> DataFrame:

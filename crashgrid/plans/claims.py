@@ -63,8 +63,9 @@ def prepared_claims(spark: SparkSession, src: str) -> DataFrame:
     return link.prepare_claims(clean_claim_rows(spark, src))
 
 
-def prepared_police(spark: SparkSession, src: str) -> DataFrame:
-    return link.prepare_police(police.entity_links(spark, src))
+def prepared_police(spark: SparkSession, src: str, columns: list[str] | None = None) -> DataFrame:
+    """Linked police rows ready to meet claims; with ``columns``, only those, the link's own and no repeats."""
+    return link.prepare_police(police.entity_links(spark, src, columns and [*link.POLICE_LINK_SOURCES, *columns]))
 
 
 def claims_police_link(spark: SparkSession, src: str) -> DataFrame:
@@ -95,7 +96,7 @@ def crash_severity_rules(spark: SparkSession, src: str) -> DataFrame:
 
 def crash_fact_rows(spark: SparkSession, src: str) -> DataFrame:
     """Distinct crash facts (checkpointed, not written as a named table)."""
-    return materialize(facts.build_facts(prepared_claims(spark, src), prepared_police(spark, src)))
+    return materialize(facts.build_facts(prepared_claims(spark, src), prepared_police(spark, src, facts.POLICE_COLUMNS)))
 
 
 def crash_facts(spark: SparkSession, src: str) -> DataFrame:

@@ -90,9 +90,10 @@ def police_report_link(spark: SparkSession, src: str) -> DataFrame:
     return link.link_reports(imputed_locations(spark, src), clean_factor_rows(spark, src))
 
 
-def entity_links(spark: SparkSession, src: str) -> DataFrame:
+def entity_links(spark: SparkSession, src: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct ``columns`` (default: all) of linked reports and entities."""
     entity = clean.clean_entity(_raw(spark, src, "police_entity"))
-    return materialize(link.link_entities(police_report_link(spark, src), entity))
+    return materialize(link.link_entities(imputed_locations(spark, src), clean_factor_rows(spark, src), entity, columns))
 
 
 def entity_link(spark: SparkSession, src: str) -> DataFrame:
