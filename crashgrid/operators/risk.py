@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from .scan import cumulative_sum
-
 TIER_LABELS = ["low", "moderate", "high"]
 TIER_PROBS = (0.5, 0.8)
 _SCALE = 1_000_000  # cut-off shares are compared as exact integers of this scale
+_ACCURACY = 10_000  # approximate percentiles miss their rank by at most one part in this many
+_MARGIN = 0.001  # must exceed 1 / _ACCURACY
 
 
 def risk_score(crashes, weight):
@@ -25,23 +24,25 @@ def with_risk_score(cells: DataFrame) -> DataFrame:
 def exact_cutoffs(scores: DataFrame, column: str = "risk_score", probs=TIER_PROBS) -> DataFrame:
     """One row: for each p the smallest score s with at least a share p of scores <= s.
 
-    Works on the histogram of distinct scores (a partially aggregated shuffle);
-    its running count is computed range by range in parallel, so no task sees
-    more than a slice of the distinct scores.  Columns ``q50``, ``q80`` (named
-    by percent) and ``scored_cells``.
+    Approximate percentiles just below and above each p enclose its cut-off.
+    Scores outside are moved to the nearer edge, which changes no count at the
+    cut-off, so only the distinct scores inside are sorted.  Columns ``q50``,
+    ``q80`` (named by percent) and ``scored_cells``.
     """
     values = scores.select(F.col(column).alias("s")).where(F.col("s").isNotNull())
-    hist = materialize(values.groupBy("s").agg(F.count(F.lit(1)).alias("n")))
-    running = cumulative_sum(hist, "s", "n", "cum")
-    total = hist.agg(F.sum("n").alias("total"))
-    ranked = running.crossJoin(F.broadcast(total))
-    aggs = []
-    for p in probs:
-        need = F.lit(int(round(p * _SCALE))) * F.col("total")
-        aggs.append(F.min(F.when(F.col("cum") * F.lit(_SCALE) >= need, F.col("s"))).alias(_qname(p)))
-    cut = ranked.agg(*aggs)
-    return cut.crossJoin(total).select(*[_qname(p) for p in probs],
-                                       F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("scored_cells"))
+    edges = [min(1.0, max(0.0, p + side * _MARGIN)) for p in probs for side in (-1, 1)]
+    found = values.agg(F.percentile_approx("s", edges, _ACCURACY).alias("edges"), F.count("s").alias("total")).first()
+    if not found["total"]:
+        return scores.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(_qname(p)) for p in probs],
+                                                   F.lit(0).cast("long").alias("scored_cells"))
+    enclosed = [F.struct(F.lit(_qname(p)).alias("cut"), F.lit(int(round(p * _SCALE)) * found["total"]).alias("need"),
+                         F.least(F.greatest("s", F.lit(low)), F.lit(high)).alias("s"))
+                for p, low, high in zip(probs, found["edges"][::2], found["edges"][1::2])]
+    counts = values.select(F.inline(F.array(*enclosed))).groupBy("cut", "need", "s").agg(F.count(F.lit(1)).alias("n"))
+    running = counts.withColumn("upto", F.sum("n").over(Window.partitionBy("cut").orderBy("s")))
+    reached = running.where(F.col("upto") * F.lit(_SCALE) >= F.col("need"))
+    return reached.agg(*[F.min(F.when(F.col("cut") == _qname(p), F.col("s"))).alias(_qname(p)) for p in probs],
+                       F.lit(found["total"]).cast("long").alias("scored_cells"))
 
 
 def approx_cutoffs(scores: DataFrame, column: str = "risk_score", probs=TIER_PROBS,

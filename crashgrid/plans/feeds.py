@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_day
@@ -129,29 +131,27 @@ def site_poll_coverage(spark: SparkSession, src: str) -> DataFrame:
         F.max(F.when(in_sets, F.col("window_start"))).alias("last_window"))
 
 
-def _feed_messages(spark: SparkSession, src: str) -> DataFrame:
-    """Both topics with decoded event time and quality flags, one row per message."""
+def _feed_messages(spark: SparkSession, src: str, *columns: str) -> DataFrame:
+    """Listed columns of every message of both topics, stored once.
+
+    Besides the message's own columns there are ``feed``, ``event_time``, the
+    flags ``not_json`` and ``incomplete``, and ``digest``, which stands for the value.
+    """
     parts = []
-    for feed, name, decode in (("weather", "weather_messages", feeds.decode_weather),
-                               ("traffic", "traffic_messages", feeds.decode_traffic)):
-        msgs = feeds.read_message_table(spark, src, name)
-        decoded = decode(msgs)
-        fields = [c for c in decoded.columns if c not in ("partition", "offset")]
-        incomplete = F.lit(False)
-        for c in fields:
-            incomplete = incomplete | F.col(c).isNull()
-        parts.append(
-            msgs.select("partition", "offset", "timestamp", "value",
-                        F.json_object_keys(F.col("value").cast("string")).isNull().alias("not_json"))
-            .join(decoded.select("partition", "offset", "event_time", incomplete.alias("incomplete")),
-                  on=["partition", "offset"], how="inner")
-            .withColumn("feed", F.lit(feed)))
-    return parts[0].unionByName(parts[1])
+    carry = ["partition", "offset", "timestamp", "not_json", "digest"]
+    for feed, decode in (("weather", feeds.decode_weather), ("traffic", feeds.decode_traffic)):
+        msgs = feeds.read_message_table(spark, src, f"{feed}_messages").withColumns({
+            "not_json": ~feeds.is_object(F.col("value")), "digest": F.unhex(F.sha2("value", 256))})
+        decoded = decode(msgs, carry)
+        missing = [F.col(c).isNull() for c in decoded.columns if c not in carry]
+        parts.append(decoded.withColumns({"feed": F.lit(feed), "incomplete": reduce(Column.__or__, missing)}).select(*columns))
+    return materialize(parts[0].unionByName(parts[1]))
 
 
 def _with_watermark(messages: DataFrame) -> DataFrame:
     arrival = ["timestamp", "partition", "offset"]
-    marked = scan.prior_max(messages, ["feed"], arrival, "event_time", "_max_before")
+    marked = scan.prior_max(messages, ["feed"], arrival, "event_time", "_max_before",
+                            slices=F.date_trunc("minute", "timestamp"))
     marked = marked.withColumn("watermark", F.col("_max_before") - F.expr(f"INTERVAL {LATENESS}")).drop("_max_before")
     window_end = F.date_trunc("minute", "event_time") + F.expr("INTERVAL 1 minute")
     return marked.withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
@@ -159,21 +159,27 @@ def _with_watermark(messages: DataFrame) -> DataFrame:
 
 def late_message_audit(spark: SparkSession, src: str) -> DataFrame:
     """Messages a 10-minute watermark would drop, given broker arrival order."""
-    marked = _with_watermark(_feed_messages(spark, src).drop("value"))
+    marked = _with_watermark(_feed_messages(spark, src, "feed", "partition", "offset", "event_time", "timestamp"))
     return marked.where("late").select("feed", "partition", "offset", "event_time", "timestamp", "watermark")
 
 
 def feed_quality_report(spark: SparkSession, src: str) -> DataFrame:
-    """Per feed and UTC day: unreadable, incomplete, re-sent and late messages."""
-    msgs = _with_watermark(_feed_messages(spark, src))
-    msgs = scan.first_occurrence(msgs.withColumn("_vh", F.xxhash64("value")), ["feed", "_vh", "value"],
-                                 ["timestamp", "partition", "offset"], "resent")
-    return msgs.groupBy("feed", utc_day(F.col("timestamp")).alias("day")).agg(
+    """Per feed and UTC day: unreadable, incomplete, re-sent and late messages.
+
+    A day's re-sent messages are those with a value, less the values first seen that day.
+    """
+    msgs = _feed_messages(spark, src, "feed", "partition", "offset", "event_time", "timestamp",
+                          "not_json", "incomplete", "digest")
+    daily = _with_watermark(msgs).groupBy("feed", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if("not_json").alias("not_json"),
         F.count_if("incomplete").alias("incomplete"),
-        F.count_if("resent").alias("resent"),
+        F.count("digest").alias("resent"),
         F.count_if("late").alias("late"))
+    first_seen = msgs.where(F.col("digest").isNotNull()).groupBy("feed", "digest").agg(F.min("timestamp").alias("first"))
+    new = first_seen.groupBy("feed", utc_day(F.col("first")).alias("day")).agg((-F.count(F.lit(1))).alias("resent"))
+    counts = ["messages", "not_json", "incomplete", "resent", "late"]
+    return daily.unionByName(new, allowMissingColumns=True).groupBy("feed", "day").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def hourly_speed_profile(spark: SparkSession, src: str) -> DataFrame:

@@ -207,7 +207,8 @@ def stratified_fold_scores(spark: SparkSession, src: str, folds: int = 5, rounds
     """Boosted model scored over shuffled stratified folds, with the mean over folds."""
     rows = fx.with_label(labelled(spark, src)).withColumn(
         "_order", F.xxhash64(*[F.col(c) for c in fx.KEY], F.lit(fx.SPLIT_SEED)))
-    rows = position_in_group(rows, ["hotspot_risk_level"], ["_order", *fx.KEY], "_pos")
+    rows = position_in_group(rows, ["hotspot_risk_level"], ["_order", *fx.KEY], "_pos",
+                             slices=F.shiftright("_order", 48))
     rows = materialize(rows.withColumn("fold", F.pmod(F.col("_pos"), F.lit(folds)).cast("int")))
 
     def score_fold(k: int):

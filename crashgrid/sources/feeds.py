@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType, VariantType
 
@@ -80,7 +80,15 @@ def subscribe(spark: SparkSession, servers: str, topic: str,
 _PARSED_TYPES = {"double": DoubleType(), "int": IntegerType(), "boolean": BooleanType(), "string": VariantType()}
 
 
-def _decode(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
+MESSAGE_KEY = ("partition", "offset")
+
+
+def is_object(value) -> Column:
+    """Whether a message value is a JSON object."""
+    return F.json_object_keys(value.cast("string")).isNotNull()
+
+
+def _decode(messages: DataFrame, fields: dict[str, str], carry) -> DataFrame:
     """Read JSON fields by name with strict types, in one parse per message.
 
     ``from_json`` already nulls a number field holding text, an integer field
@@ -89,37 +97,36 @@ def _decode(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     told apart and nulled.  A value that is not a JSON object (not JSON, an
     array, a scalar, or a truncated object) nulls every field.
     """
-    text = F.col("value").cast("string")
     schema = StructType([StructField(n, _PARSED_TYPES[k]) for n, k in fields.items()])
     staged = messages.select(
-        "partition", "offset",
-        F.json_object_keys(text).isNotNull().alias("_is_object"),
-        F.from_json(text, schema, {"allowNonNumericNumbers": "false"}).alias("_j"))
+        *carry,
+        is_object(F.col("value")).alias("_is_object"),
+        F.from_json(F.col("value").cast("string"), schema, {"allowNonNumericNumbers": "false"}).alias("_j"))
     cols = []
     for name, kind in fields.items():
         value = F.col(f"_j.{name}")
         if kind == "string":
             value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
         cols.append(F.when(F.col("_is_object"), value).alias(name))
-    return staged.select("partition", "offset", *cols)
+    return staged.select(*carry, *cols)
 
 
-def decode_weather(messages: DataFrame) -> DataFrame:
-    """Typed weather readings with UTC event time and grid-rounded coordinates."""
-    raw = _decode(messages, WEATHER_FIELDS)
+def decode_weather(messages: DataFrame, carry=MESSAGE_KEY) -> DataFrame:
+    """Typed weather readings with UTC event time and grid-rounded coordinates, after the message columns ``carry``."""
+    raw = _decode(messages, WEATHER_FIELDS, carry)
     return raw.select(
-        "partition", "offset", "name",
+        *carry, "name",
         geo_bin(F.col("latitude")).alias("latitude"),
         geo_bin(F.col("longitude")).alias("longitude"),
         F.try_to_timestamp(F.col("date")).alias("event_time"),
         "weather", "weather_description", "temp", "visibility", "clouds", "rain", "snow")
 
 
-def decode_traffic(messages: DataFrame) -> DataFrame:
-    """Typed traffic readings with UTC event time, rounded coordinates and speed difference."""
-    raw = _decode(messages, TRAFFIC_FIELDS)
+def decode_traffic(messages: DataFrame, carry=MESSAGE_KEY) -> DataFrame:
+    """Typed traffic readings with UTC event time, rounded coordinates and speed difference, after ``carry``."""
+    raw = _decode(messages, TRAFFIC_FIELDS, carry)
     return raw.select(
-        "partition", "offset",
+        *carry,
         geo_bin(F.col("latitude")).alias("latitude"),
         geo_bin(F.col("longitude")).alias("longitude"),
         "current_speed", "free_flow_speed", "current_travel_time", "free_flow_travel_time",
@@ -153,10 +160,3 @@ def publish(messages: DataFrame, topic: str, fmt: str = "kafka", path: str | Non
          .options(**(options or {})).save())
     else:
         messages.withColumn("topic", F.lit(topic)).write.mode("overwrite").format(fmt).save(path)
-
-
-def encode(df: DataFrame) -> DataFrame:
-    """Serialise each whole row as JSON (nulls kept), beside its event time as text."""
-    return df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"),
-                     F.col("event_time").cast("string").alias("time") if "event_time" in df.columns
-                     else F.lit(None).cast("string").alias("time"))

@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from crashgrid.operators import cells, impute, profile, risk, scan
+from crashgrid.operators import cells, clean, facts, impute, link, profile, risk, scan
+from crashgrid.plans import police
 from crashgrid.sources.extracts import read_extract
 from crashgrid.sources.feeds import decode_traffic, decode_weather
 from crashgrid.sources.schemas import _columns
@@ -92,7 +93,7 @@ def test_prior_max_matches_brute_force(spark):
     rng = random.Random(11)
     rows = [(rng.choice("ab"), rng.randint(0, 50), i, rng.choice([None, rng.randint(0, 1000)])) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, t long, o long, v long")
-    got = {(r["g"], r["o"]): r["m"] for r in scan.prior_max(df, ["g"], ["t", "o"], "v", "m", ranges=7).collect()}
+    got = {(r["g"], r["o"]): r["m"] for r in scan.prior_max(df, ["g"], ["t", "o"], "v", "m", slices=F.floor(F.col("t") / 7)).collect()}
     for g, t, o, _ in rows:
         earlier = [v for g2, t2, o2, v in rows if g2 == g and (t2, o2) < (t, o) and v is not None]
         assert got[(g, o)] == (max(earlier) if earlier else None)
@@ -101,7 +102,7 @@ def test_prior_max_matches_brute_force(spark):
 def test_position_in_group_is_a_permutation(spark):
     rows = [(i % 3, (i * 7919) % 1000, i) for i in range(300)]
     df = spark.createDataFrame(rows, "g int, h long, k long")
-    out = scan.position_in_group(df, ["g"], ["h", "k"], "pos", ranges=5).collect()
+    out = scan.position_in_group(df, ["g"], ["h", "k"], "pos", slices=F.floor(F.col("h") / 200)).collect()
     for g in range(3):
         mine = sorted(((r["h"], r["k"]), r["pos"]) for r in out if r["g"] == g)
         assert [p for _, p in mine] == list(range(len(mine)))
@@ -143,12 +144,20 @@ def test_utf16_extract_round_trip(spark, tmp_path):
     assert [tuple(r) for r in df.collect()] == [("Saint-Étienne", 2019), ("ALDER", 2020)]
 
 
-def test_cumulative_sum_across_ranges(spark):
+def test_exact_cutoffs_match_brute_force(spark):
     rng = random.Random(5)
-    rows = [(float(k), rng.randint(1, 9)) for k in rng.sample(range(10_000), 500)]
-    df = spark.createDataFrame(rows, "s double, n long")
-    got = {r["s"]: r["cum"] for r in scan.cumulative_sum(df, "s", "n", "cum", ranges=5).collect()}
-    total = 0
-    for s, n in sorted(rows):
-        total += n
-        assert got[s] == total
+    for scores in ([rng.randint(0, 400) / 4 for _ in range(30_000)], [rng.gauss(0, 9) for _ in range(30_000)], [2.5], [None, 1.0, 1.0]):
+        df = spark.createDataFrame([(s,) for s in scores], "risk_score double").repartition(5)
+        known = sorted(s for s in scores if s is not None)
+        want = tuple(known[-(-len(known) * percent // 100) - 1] for percent in (50, 80))
+        assert tuple(risk.exact_cutoffs(df).first()) == (*want, len(known))
+    assert tuple(risk.exact_cutoffs(spark.createDataFrame([(None,)], "risk_score double")).first()) == (None, None, 0)
+
+
+def test_narrow_links_equal_plain_joins(spark, sample_dir):
+    wanted = [*link.POLICE_LINK_SOURCES, *facts.POLICE_COLUMNS]
+    entity = clean.clean_entity(spark.read.parquet(f"{sample_dir}/police_entity.parquet"))
+    plain = police.police_report_link(spark, sample_dir).join(entity, on=clean.ENTITY_KEYS).select(*wanted).distinct()
+    narrow = police.entity_links(spark, sample_dir, wanted)
+    assert narrow.count() == plain.count() > 0
+    assert narrow.exceptAll(plain).count() == 0
