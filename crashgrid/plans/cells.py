@@ -26,12 +26,14 @@ def crash_cell_profile(spark: SparkSession, src: str) -> DataFrame:
     return cells.profile_cells(claims.crash_fact_rows(spark, src))
 
 
-def weather_cell_rollup(spark: SparkSession, src: str) -> DataFrame:
-    return cells.rollup_weather(feeds.weather_window_rows(spark, src))
+def weather_cell_rollup(spark: SparkSession, src: str, stored: DataFrame | None = None) -> DataFrame:
+    """Weather per cell and time of day from ``stored`` minute windows, else from those of all messages."""
+    return cells.rollup_weather(feeds.weather_window_rows(spark, src) if stored is None else stored)
 
 
-def traffic_cell_rollup(spark: SparkSession, src: str) -> DataFrame:
-    return cells.rollup_traffic(feeds.traffic_window_rows(spark, src))
+def traffic_cell_rollup(spark: SparkSession, src: str, stored: DataFrame | None = None) -> DataFrame:
+    """Traffic per cell and time of day from ``stored`` minute windows, else from those of all messages."""
+    return cells.rollup_traffic(feeds.traffic_window_rows(spark, src) if stored is None else stored)
 
 
 def condition_cells(spark: SparkSession, src: str) -> DataFrame:

@@ -1,8 +1,15 @@
 """Live jobs run over the stored topics: streamed windows, joins, scoring and serving records.
 
-Each query runs its streaming plan over the whole topic with an available-now
-trigger, into a fresh run folder holding its sink and checkpoint, and returns
-what the stream stored.
+Each job runs its streaming plan over all messages there are, into a folder
+holding its sink and checkpoint, and returns what the stream stored.  Two
+arguments serve jobs that go on:
+
+- ``run`` names a run.  Called again under that name, the job resumes after the
+  last message it read and returns all that it stored so far.  Windows then
+  close as time passes; only an unnamed run takes the feeds to be at their end
+  and closes all of them.
+- ``servers`` are the brokers of a Kafka cluster to subscribe to, instead of
+  reading topic files from ``src`` (needs the Kafka connector).
 """
 
 from __future__ import annotations
@@ -18,64 +25,61 @@ from ..streaming import jobs, store
 from . import cells, feeds, models
 
 
-def _stored_windows(spark: SparkSession, src: str, feed: str, columns: list[str]) -> DataFrame:
-    run = run_path(spark, f"{feed}_minute_windows")
-    query = store.start_upsert(jobs.window_stream(spark, src, feed), f"{run}/store", f"{run}/checkpoint",
-                               key=jobs.WINDOW_KEY)
-    store.run_to_end(query)
-    latest = store.read_latest(spark, f"{run}/store", jobs.WINDOW_KEY)
-    if latest is None:
-        return (feeds.weather_window_rows if feed == "weather" else feeds.traffic_window_rows)(spark, src).limit(0)
-    return latest.select(*columns)
+def _stored_windows(spark: SparkSession, src: str, feed: str, run: str | None, servers: str | None) -> DataFrame:
+    folder = run_path(spark, src, f"{feed}_minute_windows", run)
+    return _upserted(spark, jobs.window_stream(spark, jobs.Feed(src, servers), feed), folder)
 
 
-def weather_minute_windows(spark: SparkSession, src: str) -> DataFrame:
+def _upserted(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+    """Run a stream of windows over all messages there are and read the newest version of every window."""
+    store.run_to_end(store.start_upsert(stream, f"{folder}/store", f"{folder}/checkpoint", key=jobs.WINDOW_KEY))
+    latest = store.read_latest(spark, f"{folder}/store", jobs.WINDOW_KEY)
+    return spark.createDataFrame([], stream.schema) if latest is None else latest.select(*stream.columns)
+
+
+def weather_minute_windows(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """Minute weather windows, streamed with a 10-minute watermark into a stored window table."""
-    return _stored_windows(spark, src, "weather", windows.WEATHER_WINDOW_COLUMNS)
+    return _stored_windows(spark, src, "weather", run, servers).select(*windows.WEATHER_WINDOW_COLUMNS)
 
 
-def traffic_minute_windows(spark: SparkSession, src: str) -> DataFrame:
+def traffic_minute_windows(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """Minute traffic windows, streamed with a 10-minute watermark into a stored window table."""
-    return _stored_windows(spark, src, "traffic", windows.TRAFFIC_WINDOW_COLUMNS)
+    return _stored_windows(spark, src, "traffic", run, servers).select(*windows.TRAFFIC_WINDOW_COLUMNS)
 
 
-def sliding_traffic_windows(spark: SparkSession, src: str) -> DataFrame:
+def sliding_traffic_windows(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """Ten-minute traffic windows sliding by one minute, streamed into a stored table."""
-    run = run_path(spark, "sliding_traffic_windows")
-    stream = jobs.sliding_window_stream(spark, src)
-    query = store.start_upsert(stream, f"{run}/store", f"{run}/checkpoint")
-    store.run_to_end(query)
-    latest = store.read_latest(spark, f"{run}/store", jobs.WINDOW_KEY)
-    return spark.createDataFrame([], stream.schema) if latest is None else latest.select(*stream.columns)
+    stream = jobs.sliding_window_stream(spark, jobs.Feed(src, servers))
+    return _upserted(spark, stream, run_path(spark, src, "sliding_traffic_windows", run))
 
 
-def _decoded_stream(spark: SparkSession, src: str, feed: str) -> DataFrame:
-    run = run_path(spark, f"{feed}_message_decode")
-    msgs = feeds_source.stream_message_table(spark, src, f"{feed}_messages")
+def _decoded_stream(spark: SparkSession, src: str, feed: str, run: str | None, servers: str | None) -> DataFrame:
     decode = feeds_source.decode_weather if feed == "weather" else feeds_source.decode_traffic
-    return _appended(spark, decode(msgs), run)
+    return _appended(spark, decode(jobs.Feed(src, servers).messages(spark, feed)),
+                     run_path(spark, src, f"{feed}_message_decode", run))
 
 
-def _appended(spark: SparkSession, stream: DataFrame, run: str) -> DataFrame:
-    """Run an append-only stream to the end of its input and read what it wrote."""
-    store.run_to_end(store.start_append(stream, f"{run}/rows", f"{run}/checkpoint"))
-    return spark.read.schema(stream.schema).parquet(f"{run}/rows")
+def _appended(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+    """Run an append-only stream over all messages there are and read what it wrote."""
+    store.run_to_end(store.start_append(stream, f"{folder}/rows", f"{folder}/checkpoint"))
+    return spark.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
-def _joined_to_end(spark: SparkSession, src: str, run: str) -> DataFrame:
-    """The joined condition stream over a whole topic, ended so that every window closes."""
-    feeds_source.write_end_message(spark, f"{run}/end")
-    return jobs.condition_stream(spark, src, f"{run}/end")
+def _conditions(spark: SparkSession, src: str, folder: str, run: str | None, servers: str | None) -> DataFrame:
+    """The joined condition stream; an unnamed run ends the feeds so that every window closes."""
+    if run is None:
+        feeds_source.write_end_message(spark, f"{folder}/end")
+    return jobs.condition_stream(spark, jobs.Feed(src, servers, end=None if run else f"{folder}/end"))
 
 
-def weather_message_decode(spark: SparkSession, src: str) -> DataFrame:
+def weather_message_decode(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """Weather topic subscribed as a stream, values cast to text and decoded by the reading schema."""
-    return _decoded_stream(spark, src, "weather")
+    return _decoded_stream(spark, src, "weather", run, servers)
 
 
-def traffic_message_decode(spark: SparkSession, src: str) -> DataFrame:
+def traffic_message_decode(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """Traffic topic subscribed as a stream, values cast to text and decoded by the reading schema."""
-    return _decoded_stream(spark, src, "traffic")
+    return _decoded_stream(spark, src, "traffic", run, servers)
 
 
 def weather_traffic_snapshot_join(spark: SparkSession, src: str) -> DataFrame:
@@ -93,26 +97,26 @@ def weather_traffic_snapshot_join(spark: SparkSession, src: str) -> DataFrame:
     def joined(batch: DataFrame) -> DataFrame:
         return windows.join_windows(batch, snapshot).select(*columns)
 
-    run = run_path(spark, "weather_traffic_snapshot_join")
-    query = store.start_upsert(jobs.window_stream(spark, src, "weather"), f"{run}/store", f"{run}/checkpoint",
-                               prepare=joined)
+    folder = run_path(spark, src, "weather_traffic_snapshot_join")
+    query = store.start_upsert(jobs.window_stream(spark, jobs.Feed(src), "weather"), f"{folder}/store",
+                               f"{folder}/checkpoint", prepare=joined)
     store.run_to_end(query)
-    latest = store.read_latest(spark, f"{run}/store", jobs.WINDOW_KEY)
+    latest = store.read_latest(spark, f"{folder}/store", jobs.WINDOW_KEY)
     if latest is None:
         return joined(feeds.weather_window_rows(spark, src)).limit(0)
     return latest.select(*columns)
 
 
-def raw_reading_join(spark: SparkSession, src: str) -> DataFrame:
+def raw_reading_join(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """Weather and traffic readings paired per point and minute by a stream-stream join."""
-    run = run_path(spark, "raw_reading_join")
-    return _appended(spark, jobs.reading_pairs_stream(spark, src), run)
+    return _appended(spark, jobs.reading_pairs_stream(spark, jobs.Feed(src, servers)),
+                     run_path(spark, src, "raw_reading_join", run))
 
 
-def live_condition_join(spark: SparkSession, src: str) -> DataFrame:
+def live_condition_join(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """Weather and traffic window streams joined per point and minute."""
-    run = run_path(spark, "live_condition_join")
-    return _appended(spark, _joined_to_end(spark, src, run), run)
+    folder = run_path(spark, src, "live_condition_join", run)
+    return _appended(spark, _conditions(spark, src, folder, run, servers), folder)
 
 
 def _training_stats(spark: SparkSession, src: str):
@@ -124,49 +128,52 @@ def live_feature_completion(spark: SparkSession, src: str) -> DataFrame:
     return complete_live(feeds.condition_window_rows(spark, src), _training_stats(spark, src))
 
 
-def live_hotspot_scoring(spark: SparkSession, src: str) -> DataFrame:
-    """Completed live rows scored by the saved forest as they stream in."""
+def _scored(spark: SparkSession, src: str, folder: str, run: str | None, servers: str | None) -> DataFrame:
+    """Joined live windows, completed and scored by the saved forest, as a stream."""
     model = models.forest_model(spark, src)
     stats = _training_stats(spark, src)
+    return jobs.scored_stream(_conditions(spark, src, folder, run, servers), stats, model)
+
+
+def live_hotspot_scoring(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
+    """Completed live rows scored by the saved forest as they stream in."""
     keep = ["window_start", "lat_bin", "lon_bin", "municipality", "time_period", "avg_temp", "avg_speed",
             "predicted_level", "prob_low", "prob_moderate", "prob_high"]
-    run = run_path(spark, "live_hotspot_scoring")
-    scored = jobs.scored_stream(_joined_to_end(spark, src, run), stats, model)
-    return _appended(spark, scored.select(*keep), run)
+    folder = run_path(spark, src, "live_hotspot_scoring", run)
+    return _appended(spark, _scored(spark, src, folder, run, servers).select(*keep), folder)
 
 
-def _serve(spark: SparkSession, stream: DataFrame, kind: str, mode: str = "update", run: str | None = None) -> DataFrame:
-    run = run or run_path(spark, f"latest_{kind}_records")
-    query = store.start_upsert(stream, f"{run}/store", f"{run}/checkpoint", mode=mode,
+def _serve(spark: SparkSession, stream: DataFrame, kind: str, folder: str, mode: str = "update") -> DataFrame:
+    """Run a stream over all messages there are and read the newest serving record of every key."""
+    query = store.start_upsert(stream, f"{folder}/store", f"{folder}/checkpoint", mode=mode,
                                prepare=lambda batch: jobs.latest_records(batch, kind),
                                key=["key"], order=["window_start"])
     store.run_to_end(query)
-    latest = store.read_latest(spark, f"{run}/store", ["key"], order=["window_start"])
+    latest = store.read_latest(spark, f"{folder}/store", ["key"], order=["window_start"])
     if latest is None:
         return jobs.latest_records(spark.createDataFrame([], stream.schema), kind)
     return latest.drop(store.BATCH)
 
 
-def latest_weather_records(spark: SparkSession, src: str) -> DataFrame:
+def latest_weather_records(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """One serving record per weather key from its newest minute window."""
-    return _serve(spark, jobs.window_stream(spark, src, "weather"), "weather")
+    return _serve(spark, jobs.window_stream(spark, jobs.Feed(src, servers), "weather"), "weather",
+                  run_path(spark, src, "latest_weather_records", run))
 
 
-def latest_traffic_records(spark: SparkSession, src: str) -> DataFrame:
+def latest_traffic_records(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """One serving record per traffic point from its newest minute window."""
-    return _serve(spark, jobs.window_stream(spark, src, "traffic"), "traffic")
+    return _serve(spark, jobs.window_stream(spark, jobs.Feed(src, servers), "traffic"), "traffic",
+                  run_path(spark, src, "latest_traffic_records", run))
 
 
-def latest_hotspot_records(spark: SparkSession, src: str) -> DataFrame:
+def latest_hotspot_records(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """One serving record per municipality and cell with the newest live risk prediction."""
-    model = models.forest_model(spark, src)
-    stats = _training_stats(spark, src)
-    run = run_path(spark, "latest_hotspot_records")
-    scored = jobs.scored_stream(_joined_to_end(spark, src, run), stats, model)
     cols = ["window_start", "lat_bin", "lon_bin", "municipality", "last_weather", "last_weather_description",
             "avg_temp", "max_rain", "max_snow", "avg_speed", "avg_flow_speed", "avg_travel_time",
             "avg_flow_travel_time", "predicted_level"]
-    return _serve(spark, scored.select(*cols), "hotspot", mode="append", run=run)
+    folder = run_path(spark, src, "latest_hotspot_records", run)
+    return _serve(spark, _scored(spark, src, folder, run, servers).select(*cols), "hotspot", folder, mode="append")
 
 
 def live_risk_shift(spark: SparkSession, src: str) -> DataFrame:

@@ -88,9 +88,13 @@ def model_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{output_root(spark)}/models/{dataset_tag(source_dir)}/{name}"
 
 
-def run_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a streaming job (its sink and checkpoint)."""
-    return f"{output_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+def run_path(spark: SparkSession, source_dir: str, job: str, run: str | None = None) -> str:
+    """Folder for the sink and checkpoint of a streaming job.
+
+    A named ``run`` always has the same folder, so that the job resumes where it
+    stopped; without a name every call gets a fresh one.
+    """
+    return f"{output_root(spark)}/runs/{dataset_tag(source_dir)}/{job}-{run or uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):

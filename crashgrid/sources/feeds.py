@@ -33,6 +33,7 @@ TRAFFIC_FIELDS = {
 
 WEATHER_TOPIC = "weather_data"
 TRAFFIC_TOPIC = "traffic_data"
+TOPICS = {"weather": WEATHER_TOPIC, "traffic": TRAFFIC_TOPIC}
 
 
 def read_message_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -7,10 +7,12 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from crashgrid.operators import serving
-from crashgrid.plans import feeds, live
+from crashgrid.plans import cells, feeds, live
 from crashgrid.streaming import jobs, store
 
 
@@ -38,7 +40,7 @@ def reading(minute_second, temp):
 
 
 def run_windows(spark, src, run):
-    query = store.start_upsert(jobs.window_stream(spark, src, "weather", max_files_per_trigger=1),
+    query = store.start_upsert(jobs.window_stream(spark, jobs.Feed(src, max_files_per_trigger=1), "weather"),
                                f"{run}/store", f"{run}/checkpoint")
     store.run_to_end(query)
     return {r["window_start"].strftime("%H:%M"): r["avg_temp"]
@@ -118,7 +120,7 @@ def test_traffic_records_keys(spark):
 
 def test_preview_memory_sink(spark, sample_dir):
     from crashgrid.streaming.run import preview
-    stream = jobs.window_stream(spark, sample_dir, "traffic")
+    stream = jobs.window_stream(spark, jobs.Feed(sample_dir), "traffic")
     rows = preview(spark, stream, "traffic_preview", mode="update",
                    sql="SELECT count(*) AS n FROM traffic_preview").first()
     assert rows["n"] == feeds.traffic_window_rows(spark, sample_dir).count()
@@ -165,3 +167,26 @@ def test_served_tables_of_an_empty_topic_are_empty(spark, sample_dir, tmp_path):
 
 def test_live_risk_shift_keeps_cells_without_history(spark, sample_dir):
     assert live.live_risk_shift(spark, sample_dir).count() == live.live_hotspot_scoring(spark, sample_dir).count()
+
+
+def test_named_run_resumes_without_loss_or_repeats(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    os.makedirs(src)
+    write_topic(src, 0, [reading((0, 10), 1.0), reading((1, 10), 5.0)])
+    assert live.weather_message_decode(spark, src, run="daily").count() == 2
+    assert live.weather_minute_windows(spark, src, run="daily").count() == 2
+    write_topic(src, 1, [reading((1, 20), 7.0), reading((2, 10), 9.0)])
+    assert sorted(r.temp for r in live.weather_message_decode(spark, src, run="daily").collect()) == [1.0, 5.0, 7.0, 9.0]
+    # The state of the 00:01 window outlives the stop: its mean covers both files.
+    resumed = {r.window_start.minute: r.avg_temp for r in live.weather_minute_windows(spark, src, run="daily").collect()}
+    assert resumed == {0: 1.0, 1: 6.0, 2: 9.0}
+
+
+def test_broker_source_needs_the_kafka_connector(spark, sample_dir):
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        live.weather_minute_windows(spark, sample_dir, servers="localhost:9092")
+
+
+def test_rollup_of_stored_windows(spark, sample_dir):
+    stored = live.traffic_minute_windows(spark, sample_dir)
+    assert_same(cells.traffic_cell_rollup(spark, sample_dir, stored), cells.traffic_cell_rollup(spark, sample_dir))
