@@ -101,11 +101,6 @@ def clean_claims(raw: DataFrame) -> DataFrame:
     return raw.select(*cols).withColumn("city", address(F.col("street"), F.col("municipality")))
 
 
-def fold_case(df: DataFrame, columns: list[str], upper: bool = False) -> DataFrame:
-    fn = F.upper if upper else F.lower
-    return df.withColumns({c: fn(F.col(c)) for c in columns})
-
-
 def snake_case(name: str) -> str:
     """``"Date Of Loss Year"`` -> ``"date_of_loss_year"``; brackets and symbols become separators."""
     out, prev_sep = [], True
@@ -134,12 +129,6 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})
 
 
-def binarize(df: DataFrame, truthy_by_col: dict[str, object]) -> DataFrame:
-    """Map each listed flag to 1 on an exact match with its truthy value, else 0 (null gives 0)."""
-    return df.withColumns({c: F.when(F.col(c) == F.lit(v), 1).otherwise(0).cast("int")
-                           for c, v in truthy_by_col.items()})
-
-
 def dedupe(df: DataFrame) -> DataFrame:
     """Whole-row duplicates removed (nulls compare equal)."""
     return df.dropDuplicates()

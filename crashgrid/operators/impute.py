@@ -77,24 +77,3 @@ def impute_global_mode(df: DataFrame, columns: list[str]) -> DataFrame:
     filled = df.crossJoin(F.broadcast(stats))
     filled = filled.withColumns({c: F.coalesce(F.col(c), F.col(f"_mode_{c}")) for c in columns})
     return filled.drop(*[f"_mode_{c}" for c in columns])
-
-
-def impute_mean(df: DataFrame, columns: list[str], default: float = 0.0) -> DataFrame:
-    """Fill nulls with each column's mean over the frame; ``default`` when all are null."""
-    means = df.agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
-    filled = df.crossJoin(F.broadcast(means))
-    filled = filled.withColumns({
-        c: F.coalesce(F.col(c), F.col(f"_mean_{c}"), F.lit(default)) for c in columns})
-    return filled.drop(*[f"_mean_{c}" for c in columns])
-
-
-def impute_mode(df: DataFrame, columns: list[str], default: str = "Unknown") -> DataFrame:
-    """Fill nulls with each column's most frequent non-null value; ``default`` if none."""
-    filled = df
-    for c in columns:
-        mode = global_mode(df, c).withColumnRenamed(c, f"_mode_{c}")
-        # Left join to a single row keeps every input row even when no mode exists.
-        filled = filled.join(F.broadcast(mode), how="left", on=F.lit(True))
-        filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_mode_{c}"), F.lit(default)))
-        filled = filled.drop(f"_mode_{c}")
-    return filled

@@ -1,6 +1,7 @@
 """Raw tab-separated UTF-16 extracts as exported by the crash-records portals.
 
-Columns bind by position to a fixed schema; the header row only names them.
+With a schema, columns bind to it by position; without one, the header row names
+them and all are text.
 Little-endian UTF-16 with CRLF line ends is read with an explicit encoding and
 line separator so Spark can still split large files; ``multi_line`` switches to
 whole-file parsing for extracts with quoted line breaks.
@@ -10,15 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
+from ..operators.clean import cast_columns, standardize_names
+from .schemas import TABLE_SCHEMAS
+from .tables import table_location, write_table
 
-def read_extract(spark: SparkSession, path: str, schema: StructType,
+BOM = "\ufeff"
+
+
+def read_extract(spark: SparkSession, path: str, schema: str | None = None,
                  encoding: str = "UTF-16LE", line_sep: str = "\r\n",
                  trim_leading: bool = False, multi_line: bool = False) -> DataFrame:
-    """Read a tab-separated extract with a header row and a positional schema."""
-    reader = (spark.read.schema(schema)
-              .option("sep", "\t").option("header", True)
+    """Read a tab-separated extract with a header row."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    reader = (reader.option("sep", "\t").option("header", True)
               .option("encoding", encoding)
               .option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", trim_leading))
@@ -29,6 +35,20 @@ def read_extract(spark: SparkSession, path: str, schema: StructType,
     df = reader.csv(path)
     # A byte-order mark survives in the first header cell only; data rows are clean,
     # but strip a stray BOM from string cells defensively.
-    fixes = {f.name: F.regexp_replace(F.col(f.name), "^﻿", "")
-             for f in schema.fields if isinstance(f.dataType, StringType)}
+    df = df.withColumnsRenamed({c: c.removeprefix(BOM) for c in df.columns})
+    fixes = {c: F.regexp_replace(F.col(c), f"^{BOM}", "") for c, kind in df.dtypes if kind == "string"}
     return df.withColumns(fixes) if fixes else df
+
+
+def import_extract(spark: SparkSession, path: str, table: str, target_dir: str,
+                   renames: dict[str, str] | None = None, **options) -> DataFrame:
+    """Turn a raw extract into the input table ``table`` of the jobs, in the folder ``target_dir``.
+
+    Columns are found by their headers in snake case (``renames`` maps headers that
+    differ), whatever their order.  Missing columns and values of another type are null.
+    """
+    named = standardize_names(read_extract(spark, path, **options), renames)
+    schema = spark.createDataFrame([], TABLE_SCHEMAS[table])
+    typed = cast_columns(named.select(*[c for c in schema.columns if c in named.columns]), dict(schema.dtypes))
+    write_table(schema.unionByName(typed, allowMissingColumns=True), table_location(target_dir, table))
+    return spark.read.parquet(table_location(target_dir, table))

@@ -1,28 +1,14 @@
 """Fixed, all-nullable schemas of the raw inputs, bound by column name.
 
 Raw inputs are read with these declared schemas rather than inferred ones, so a
-malformed file cannot silently change a column's type.
+malformed file cannot silently change a column's type.  They are written in
+Spark's own schema language.
 """
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
-
-_TYPES = {"string": StringType(), "int": IntegerType(), "bigint": LongType(), "double": DoubleType(),
-          "timestamp": TimestampType(), "binary": BinaryType()}
-
-
-def _columns(spec: str) -> StructType:
-    """A nullable schema from ``"name type, name type, ..."`` with simple types."""
-    fields = []
-    for item in spec.split(","):
-        name, kind = item.split()
-        fields.append(StructField(name, _TYPES[kind], nullable=True))
-    return StructType(fields)
-
 # Police crash reports with municipality and no causes.
-POLICE_LOCATION = _columns(
+POLICE_LOCATION = (
     "municipality string, year int, accident_type string, collision_type string, "
     "crash_configuration string, cyclist_involved string, hit_and_run_indicator string, "
     "impact_with_animal string, month string, motorcycle_involved string, "
@@ -33,7 +19,7 @@ POLICE_LOCATION = _columns(
     "speed_zone string, traffic_control string, traffic_flow string")
 
 # Police crash reports with causes and no municipality.
-POLICE_FACTORS = _columns(
+POLICE_FACTORS = (
     "region string, year int, accident_type string, alcohol_involved string, "
     "collision_type string, crash_configuration string, cyclist_involved string, "
     "distraction_involved string, driving_too_fast string, drug_involved string, "
@@ -49,7 +35,7 @@ POLICE_FACTORS = _columns(
     "speed_zone string, traffic_control string, traffic_flow string")
 
 # Vehicles, people and pedestrians involved in crashes.
-POLICE_ENTITY = _columns(
+POLICE_ENTITY = (
     "region string, year int, accident_type string, age_range string, "
     "contributing_factor_1 string, contributing_factor_2 string, contributing_factor_3 string, "
     "contributing_factor_4 string, crash_configuration string, entity_type string, "
@@ -60,7 +46,7 @@ POLICE_ENTITY = _columns(
     "vehicle_model_year int")
 
 # Insurer crash counts; the only crash source with coordinates.
-CRASH_CLAIMS = _columns(
+CRASH_CLAIMS = (
     "crash_breakdown_2 string, date_of_loss_year int, animal_flag string, "
     "crash_severity string, cyclist_flag string, day_of_week string, "
     "derived_crash_configuration string, heavy_vehicle_flag string, intersection_crash string, "
@@ -73,22 +59,22 @@ CRASH_CLAIMS = _columns(
     "municipality_with_boundary string")
 
 # Geocoded points that the feeds poll; x is longitude and y latitude.
-POLL_SITES = _columns(
+POLL_SITES = (
     "address_string string, full_address string, score int, precision string, "
     "faults string, x double, y double, notes string")
 
 # A message topic as delivered by the broker.
-MESSAGES = _columns(
+MESSAGES = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestamp_type int")
 
 # Raw provider replies to weather requests.
-WEATHER_REPLIES = _columns(
+WEATHER_REPLIES = (
     "site_address string, latitude double, longitude double, requested_at timestamp, "
     "http_status int, body string")
 
 # Raw provider replies to traffic-flow requests.
-FLOW_REPLIES = _columns(
+FLOW_REPLIES = (
     "point string, requested_at timestamp, http_status int, body string")
 
 TABLE_SCHEMAS = {

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import shortest_double_text
+from .schemas import POLL_SITES
 
 
 def load_sites(sites: DataFrame) -> DataFrame:
@@ -21,8 +22,5 @@ def load_sites(sites: DataFrame) -> DataFrame:
 
 def read_site_csv(spark, path: str) -> DataFrame:
     """The geocoder's site list as exported (CSV with a header, quoted commas), fixed schema."""
-    from .schemas import _columns
-    schema = _columns("address_string string, full_address string, score int, precision string, "
-                      "faults string, x double, y double, notes string")
-    return spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"') \
+    return spark.read.schema(POLL_SITES).option("header", True).option("quote", '"').option("escape", '"') \
         .option("multiLine", True).csv(path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from .schemas import TABLE_SCHEMAS
 
@@ -13,7 +12,7 @@ def table_location(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
-               schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
+               schema: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read input ``name`` from ``source_dir`` with its fixed schema.
 
     Parquet keeps column pruning and filter push-down into the scan; the schema is

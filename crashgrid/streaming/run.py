@@ -41,9 +41,3 @@ def preview(spark: SparkSession, stream: DataFrame, name: str, mode: str = "appe
     query = start(stream, sink="memory", mode=mode, name=name)
     query.awaitTermination()
     return spark.sql(sql or f"SELECT * FROM {name}")
-
-
-def stop_all(spark: SparkSession) -> None:
-    """Stop every active streaming query of the session."""
-    for query in spark.streams.active:
-        query.stop()

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from crashgrid.operators import cells, clean, facts, impute, link, profile, risk, scan
 from crashgrid.plans import police
-from crashgrid.sources.extracts import read_extract
+from crashgrid.sources.extracts import import_extract, read_extract
 from crashgrid.sources.feeds import decode_traffic, decode_weather
-from crashgrid.sources.schemas import _columns
 
 
 def test_exclude_containing_is_case_sensitive_and_drops_null(spark):
@@ -140,7 +139,7 @@ def test_utf16_extract_round_trip(spark, tmp_path):
     content = "Municipality\tYear\nSaint-Étienne\t2019\nALDER\t2020\n".replace("\n", "\r\n")
     path = tmp_path / "extract.tsv"
     path.write_bytes(b"\xff\xfe" + content.encode("utf-16-le"))
-    df = read_extract(spark, str(path), _columns("municipality string, year int"))
+    df = read_extract(spark, str(path), "municipality string, year int")
     assert [tuple(r) for r in df.collect()] == [("Saint-Étienne", 2019), ("ALDER", 2020)]
 
 
@@ -161,3 +160,17 @@ def test_narrow_links_equal_plain_joins(spark, sample_dir):
     narrow = police.entity_links(spark, sample_dir, wanted)
     assert narrow.count() == plain.count() > 0
     assert narrow.exceptAll(plain).count() == 0
+
+
+def test_jobs_start_from_raw_extracts(spark, sample_dir, tmp_path):
+    # An empty field of an extract is a missing value.
+    table = spark.read.parquet(f"{sample_dir}/police_location.parquet").replace("", None)
+    table.write.parquet(f"{tmp_path}/tables/police_location.parquet")
+    headers = {c: "Town" if c == "municipality" else c.replace("_", " ").title() for c in reversed(table.columns)}
+    raw = table.select(*[F.col(c).alias(h) for c, h in headers.items()])
+    raw.coalesce(1).write.options(sep="\t", header=True, encoding="UTF-16LE", lineSep="\r\n").csv(f"{tmp_path}/raw")
+    imported = import_extract(spark, f"{tmp_path}/raw", "police_location", str(tmp_path), {"Town": "municipality"})
+    assert imported.dtypes == table.dtypes
+    got, want = police.police_location_clean(spark, str(tmp_path)), police.police_location_clean(spark, f"{tmp_path}/tables")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
