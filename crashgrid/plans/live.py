@@ -119,28 +119,27 @@ def live_condition_join(spark: SparkSession, src: str, run: str | None = None, s
     return _appended(spark, _conditions(spark, src, folder, run, servers), folder)
 
 
-def _training_stats(spark: SparkSession, src: str):
-    return cells.training_stats_of(cells.cell_feature_rows(spark, src)).first()
-
-
 def live_feature_completion(spark: SparkSession, src: str) -> DataFrame:
     """Joined live windows turned into complete model input rows."""
-    return complete_live(feeds.condition_window_rows(spark, src), _training_stats(spark, src))
+    return complete_live(feeds.condition_window_rows(spark, src), cells.training_feature_stats(spark, src).first())
 
 
-def _scored(spark: SparkSession, src: str, folder: str, run: str | None, servers: str | None) -> DataFrame:
+def _scored(spark: SparkSession, src: str, folder: str, run: str | None, servers: str | None,
+            features: DataFrame | None = None) -> DataFrame:
     """Joined live windows, completed and scored by the saved forest, as a stream."""
-    model = models.forest_model(spark, src)
-    stats = _training_stats(spark, src)
+    features = cells.cell_feature_rows(spark, src) if features is None else features
+    model = models.forest_model(spark, src, features)
+    stats = cells.training_stats_of(features).first()
     return jobs.scored_stream(_conditions(spark, src, folder, run, servers), stats, model)
 
 
-def live_hotspot_scoring(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
+def live_hotspot_scoring(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None,
+                         features: DataFrame | None = None) -> DataFrame:
     """Completed live rows scored by the saved forest as they stream in."""
     keep = ["window_start", "lat_bin", "lon_bin", "municipality", "time_period", "avg_temp", "avg_speed",
             "predicted_level", "prob_low", "prob_moderate", "prob_high"]
     folder = run_path(spark, src, "live_hotspot_scoring", run)
-    return _appended(spark, _scored(spark, src, folder, run, servers).select(*keep), folder)
+    return _appended(spark, _scored(spark, src, folder, run, servers, features).select(*keep), folder)
 
 
 def _serve(spark: SparkSession, stream: DataFrame, kind: str, folder: str, mode: str = "update") -> DataFrame:
@@ -183,8 +182,9 @@ def live_risk_shift(spark: SparkSession, src: str) -> DataFrame:
     1, high 2): positive where current conditions make a cell riskier than its
     crash history alone, null for cells without crash history.
     """
-    scored = live_hotspot_scoring(spark, src)
-    history = cells.hotspot_risk_tiers(spark, src).select(
+    features = cells.cell_feature_rows(spark, src)
+    scored = live_hotspot_scoring(spark, src, features=features)
+    history = cells.tiered_cells(spark, src, features).select(
         "lat_bin", "lon_bin", "time_period", F.col("hotspot_risk_level").alias("historical_level"))
     rank = {"low": 0, "moderate": 1, "high": 2}
     def level_rank(col):

@@ -20,9 +20,9 @@ FOREST = "risk_forest"
 SAVED = "_saved"
 
 
-def labelled(spark: SparkSession, src: str) -> DataFrame:
-    """Feature rows joined with their risk tier, with the train/test split column."""
-    tiers = cells.tiered_cells(spark, src)
+def labelled(spark: SparkSession, src: str, features: DataFrame | None = None) -> DataFrame:
+    """Feature rows (built unless given) with their risk tier and the train/test split column."""
+    tiers = cells.tiered_cells(spark, src, features)
     return tiers.withColumn("split", fx.split_column())
 
 
@@ -83,8 +83,8 @@ def train_test_split(spark: SparkSession, src: str) -> DataFrame:
     return labelled(spark, src).select(*fx.KEY, "split")
 
 
-def _train_and_save(spark: SparkSession, src: str):
-    rows = materialize(labelled(spark, src))
+def _train_and_save(spark: SparkSession, src: str, features: DataFrame | None = None):
+    rows = materialize(labelled(spark, src, features))
     model = train.train_forest(rows.where(F.col("split") == "train"))
     path = model_path(spark, src, FOREST)
     train.save_model(model, path)
@@ -92,12 +92,12 @@ def _train_and_save(spark: SparkSession, src: str):
     return rows, model, path
 
 
-def forest_model(spark: SparkSession, src: str):
-    """The saved forest for ``src``, trained and saved first when there is none."""
+def forest_model(spark: SparkSession, src: str, features: DataFrame | None = None):
+    """The saved forest for ``src``, trained (on ``features`` if given) and saved first when there is none."""
     path = model_path(spark, src, FOREST)
     if _exists(spark, path):
         return train.load_model(path)
-    return _train_and_save(spark, src)[1]
+    return _train_and_save(spark, src, features)[1]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -127,14 +127,14 @@ def risk_forest_training(spark: SparkSession, src: str) -> DataFrame:
 
 
 def test_predictions(spark: SparkSession, src: str) -> DataFrame:
-    rows = labelled(spark, src)
-    return _test_predictions(forest_model(spark, src), rows)
+    features = cells.cell_feature_rows(spark, src)
+    return _test_predictions(forest_model(spark, src, features), labelled(spark, src, features))
 
 
 def batch_hotspot_predictions(spark: SparkSession, src: str) -> DataFrame:
     """Every cell scored by the saved forest."""
-    model = forest_model(spark, src)
-    return train.predict(model, cells.cell_feature_rows(spark, src), fx.KEY)
+    features = cells.cell_feature_rows(spark, src)
+    return train.predict(forest_model(spark, src, features), features, fx.KEY)
 
 
 def risk_forest_holdout_metrics(spark: SparkSession, src: str) -> DataFrame:
@@ -163,8 +163,8 @@ def risk_forest_tuning(spark: SparkSession, src: str, grid: list[dict] | None =
     return spark.read.parquet(table_path(spark, src, "forest_cv_results"))
 
 
-def _importances(spark: SparkSession, src: str):
-    model = forest_model(spark, src)
+def _importances(spark: SparkSession, src: str, features: DataFrame | None = None):
+    model = forest_model(spark, src, features)
     owners = train.slot_owners(model)
     weights = model.stages[-1].featureImportances.toArray().tolist()
     totals: dict[str, float] = {c: 0.0 for c in fx.NUMERIC_FEATURES + fx.CATEGORICAL_FEATURES}
@@ -183,10 +183,11 @@ def feature_importance_ranking(spark: SparkSession, src: str) -> DataFrame:
 
 def top_feature_retrain(spark: SparkSession, src: str, k: int = 10) -> DataFrame:
     """Forest retrained on the ``k`` most important source columns, categoricals as indices."""
-    top = [c for c, _ in _importances(spark, src)[:k]]
+    features = cells.cell_feature_rows(spark, src)
+    top = [c for c, _ in _importances(spark, src, features)[:k]]
     numeric = [c for c in fx.NUMERIC_FEATURES if c in top]
     categorical = [c for c in fx.CATEGORICAL_FEATURES if c in top]
-    rows = materialize(fx.with_label(labelled(spark, src)))
+    rows = materialize(fx.with_label(labelled(spark, src, features)))
     trainset = rows.where(F.col("split") == "train")
     sizes = trainset.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first() if categorical else None
     max_bins = max([32] + [int(sizes[c]) + 1 for c in categorical]) if categorical else 32
