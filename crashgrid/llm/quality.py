@@ -17,6 +17,8 @@ from crashgrid.session import materialize
 ORDER = 4
 SIGNS = b"#*$%&|<>"
 WINDOW = 3
+# Smallest distance between the quartiles of a language, about that of uniform prose.
+LEAST_SPREAD = 0.025
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -47,8 +49,11 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def fit_perplexity(docs: DataFrame, text: str = "text", order: int = ORDER) -> KneserNey:
-    """Model of all texts.  Spark counts the n-grams; their table has at most ``64 ** order`` rows."""
-    counts = count_grams(docs, order, text).select("gram", "count").toArrow()
+    """Model of all distinct texts.  Spark counts the n-grams; their table has at most ``64 ** order`` rows.
+
+    Copies count once, else a text with many of them would seem to repeat itself.
+    """
+    counts = count_grams(docs.select(column(text).alias("text")).distinct(), order).select("gram", "count").toArrow()
     return KneserNey(counts["gram"].to_numpy(), counts["count"].to_numpy(), order)
 
 
@@ -84,25 +89,29 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", name:
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_share`` of them in repeated windows.  ``kept``: false for
     those, else whether the log perplexity lies within the band of the
-    document's language: its quartiles over the documents that pass the base
-    rules, moved outwards by ``width`` times their distance.  Text far below
-    the band repeats itself, text far above it is noise.
+    document's language: its quartiles over the distinct texts that pass the
+    base rules, moved outwards by ``width`` times their distance, which counts
+    as ``LEAST_SPREAD`` at least.  Text far below the band repeats itself, text
+    far above it is noise.
 
     Null texts have no words and fail.  Documents without a language share a
     band.  Equal texts of one language get equal verdicts.  Columns other than
-    ``text`` and ``lang`` pass through.  The model covers all texts given.
+    ``text`` and ``lang`` pass through.  The model covers all texts given, copies once.
     """
     model = fit_perplexity(docs, text, order)
     kept = docs.columns if carry is None else carry
-    group = fresh_name(docs, "band_lang")
-    scored = materialize(score_quality(docs.withColumn(group, column(lang).cast("string")), model, text, name, [*kept, group]))
+    group, digest = fresh_name(docs, "band_lang"), fresh_name(docs, "band_text")
+    keyed = docs.withColumns({group: column(lang).cast("string"), digest: F.xxhash64(column(text))})
+    scored = materialize(score_quality(keyed, model, text, name, [*kept, group, digest]))
     found = scored[name]
     failed = (found.n_words < min_words) | (found.n_repeat_words > max_repeat_share * found.n_words)
-    low, high = (F.percentile_approx(found.log_perplexity, q, 1000) for q in (0.25, 0.75))
+    texts = scored.where(~failed).groupBy(column(group).alias("of_lang"), column(digest).alias("of_text")).agg(
+        F.min(found.log_perplexity).alias("value"))
+    low, high = (F.percentile_approx("value", q, 1000) for q in (0.25, 0.75))
+    reach = width * F.greatest(F.col("high") - F.col("low"), F.lit(LEAST_SPREAD))
     # Stored, so that Spark sees the table's size and broadcasts it only while it is small.
-    bands = materialize(scored.where(~failed).groupBy(column(group).alias("of_lang")).agg(low.alias("low"), high.alias("high")).select(
-        "of_lang", (F.col("low") - width * (F.col("high") - F.col("low"))).alias("from"),
-        (F.col("high") + width * (F.col("high") - F.col("low"))).alias("to")))
+    bands = materialize(texts.groupBy("of_lang").agg(low.alias("low"), high.alias("high")).select(
+        "of_lang", (F.col("low") - reach).alias("from"), (F.col("high") + reach).alias("to")))
     inside = found.log_perplexity.between(bands["from"], bands["to"])
     return scored.join(bands, scored[group].eqNullSafe(bands["of_lang"]), "left").select(
         *(scored[c] for c in kept),

@@ -114,6 +114,14 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert all(not r.kept for r in rows if r.base_failed)
 
 
+def test_copies_change_no_verdict_of_their_language(spark):
+    prose = [t for t in make_texts(200, 3, 400) if len(t.split()) > 100]
+    rows = [(i, t, "de") for i, t in enumerate(prose)] + [(i, prose[0], "de") for i in range(1000, 1000 + 4 * len(prose))]
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "quality.kept").collect()}
+    assert kept[0] and all(kept[i] for i in kept if i >= 1000)
+    assert sum(kept[i] for i in range(len(prose))) >= 0.98 * len(prose)
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     text = " ".join(make_texts(20, 9))
     codes, counts = np.unique(grams.grams(grams.symbols([text], 2)[0], 3), return_counts=True)
