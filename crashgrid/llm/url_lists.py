@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from crashgrid.llm.rows import column, fresh_name
 
+# Scheme and user may be missing; what follows the host is not looked at, as crawled paths hold any sign.
+_HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?[/\\]{2,})?+(?:[^/?#\\]*@)?+(\[[^\]/]*+\]|[^/?#\\:@\s\[\]]++)(?=[/?#\\:]|\s*$)"
+
 
 def host_of(url: Column) -> Column:
     """Lower-case host of a URL without port or closing dot; null if there is none."""
-    host = F.try_parse_url(F.trim(url), F.lit("HOST"))
+    host = F.regexp_extract(url, _HOST, 1)
     return F.nullif(F.lower(F.regexp_replace(host, r"\.+$", "")), F.lit(""))
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from crashgrid.llm.chat import CONTROLS, format_turns, read_loss, read_turn, text_part
-from crashgrid.llm.url_lists import list_intervals, match_lists
+from crashgrid.llm.url_lists import host_of, list_intervals, match_lists
 
 
 def test_turns_read_back_and_hold_no_control_strings(spark):
@@ -62,3 +62,14 @@ def test_lists_apply_as_of_the_fetch_time(spark):
     rows = match_lists(frame, changes).collect()
     assert len(rows) == 2 * len(captures)
     assert all([x.list for x in r.url_lists] == r.entry for r in rows)
+
+
+def test_hosts_of_urls_with_odd_signs(spark):
+    bad = "http://spam.example.com"
+    urls = {f"{bad}{rest}": "spam.example.com" for rest in ("/a|b", "/a b", "/?q={x}", "/100%", "?a@b", "#x:1", "", ":80", ".:80/a:b@c", "\\a")}
+    urls |= {"http://my_shop.example.com/": "my_shop.example.com", "http://München.example.com/": "münchen.example.com",
+             "spam.example.com/x": "spam.example.com", "spam.example.com:8080": "spam.example.com", "//spam.example.com/x": "spam.example.com",
+             " https://me:pass@word@Spam.example.com:1/": "spam.example.com", "http://[::1]:80/": "[::1]",
+             "no url": None, "": None, "http://": None, "/path": None, None: None}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", host_of(F.col("url")).alias("host")).collect()
+    assert {r.url: r.host for r in rows} == urls
