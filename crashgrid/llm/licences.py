@@ -54,8 +54,11 @@ def canonical_lines(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``(licence, text)``: the whole licence texts that come with this module."""
-    rows = [(f.name.removesuffix(".txt"), f.read_text()) for f in (files(__package__) / "licence_texts").iterdir()]
+    """``(licence, text)``: the whole licence texts that come with this module.
+
+    Other wordings in use of the same licence are in files named with ``_`` and a number.
+    """
+    rows = [(f.name.removesuffix(".txt").partition("_")[0], f.read_text("utf-8")) for f in (files(__package__) / "licence_texts").iterdir()]
     return spark.createDataFrame(sorted(rows), "licence string, text string")
 
 

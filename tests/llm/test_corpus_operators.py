@@ -265,3 +265,12 @@ def test_licences(spark):
     rows = licences.scan_licences(spark.createDataFrame(docs, SCHEMA), known).orderBy("doc_id").collect()
     assert [r.licences.whole for r in rows] == ["MIT", "MIT", None, None, None, None, None, None]
     assert [r.licences.notices for r in rows] == [[], [], [], ["MIT", "proprietary"], [], [], [], []]
+
+
+@pytest.mark.parametrize("licence", ["Apache-2.0", "GPL-3.0", "MPL-2.0", "CC0-1.0"])
+def test_long_licences(spark, licence):
+    known = licences.known_licences(spark)
+    text = {r.licence: r.text for r in known.collect()}[licence]
+    docs = [(0, " ".join(text.upper().split(" ")).replace("\n", "\r\n"), None), (1, text[:len(text) // 2], None)]
+    rows = licences.scan_licences(spark.createDataFrame(docs, SCHEMA), known).orderBy("doc_id").collect()
+    assert [r.licences.whole for r in rows] == [licence, None]
