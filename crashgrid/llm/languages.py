@@ -20,7 +20,6 @@ from crashgrid.llm.rows import add_results, column
 ORDER = 3
 UNDETERMINED = "und"
 ROUNDS = 6
-MOST_MIXED = 3
 
 
 @dataclass
@@ -59,30 +58,35 @@ def word_likelihoods(model: LanguageModel, texts: list[str | None]) -> tuple[np.
 
 def mixtures(likely: np.ndarray, words: np.ndarray, penalty: float) -> np.ndarray:
     """Share of each language in each text, zero for languages outside the text's set.  All texts have words."""
-    starts = np.concatenate([[0], np.cumsum(words)[:-1]])
-    total = lambda values: np.add.reduceat(values, starts, axis=0)
 
-    def fit(shares, rounds):
+    def total(values, words):
+        return np.add.reduceat(values, np.concatenate([[0], np.cumsum(words)[:-1]]), axis=0)
+
+    def fit(shares, likely, words, rounds):
         for _ in range(rounds):
             part = likely * np.repeat(shares, words, axis=0)
             part /= np.maximum(part.sum(1, keepdims=True), 1e-300)
-            shares = total(part) / words[:, None]
+            shares = total(part, words) / words[:, None]
         return shares
 
     n = likely.shape[1]
-    every = fit(np.full((len(words), n), 1 / n), ROUNDS)
+    every = fit(np.full((len(words), n), 1 / n), likely, words, ROUNDS)
     place = np.argsort(np.argsort(-every, axis=1, kind="stable"), axis=1)
-    best, gain = None, None
-    for k in range(1, min(n, MOST_MIXED) + 1):
-        shares = np.where(place < k, every, 0)
-        shares = fit(shares / shares.sum(1, keepdims=True), 0 if k == 1 else ROUNDS // 2)
-        fitted = total(np.log(np.maximum((likely * np.repeat(shares, words, axis=0)).sum(1), 1e-30)))
-        value = fitted - penalty * (k - 1) * np.log(words + 1)
-        if best is None:
-            best, gain = shares, value
-        else:
-            better = value > gain
-            best[better], gain[better] = shares[better], value[better]
+    best, gain = np.zeros_like(every), np.full(len(words), -np.inf)
+    left = np.arange(len(words))
+    for k in range(1, n + 1):
+        # The log likelihood is 0 at most, so a text is settled once the penalty alone outweighs what it has.
+        charge = penalty * (k - 1) * np.log(words[left] + 1)
+        going = -charge > gain[left]
+        likely, left, charge = likely[np.repeat(going, words[left])], left[going], charge[going]
+        if not len(left):
+            break
+        size = words[left]
+        shares = np.where(place[left] < k, every[left], 0)
+        shares = fit(shares / shares.sum(1, keepdims=True), likely, size, 0 if k == 1 else ROUNDS // 2)
+        value = total(np.log(np.maximum((likely * np.repeat(shares, size, axis=0)).sum(1), 1e-30)), size) - charge
+        better = value > gain[left]
+        best[left[better]], gain[left[better]] = shares[better], value[better]
     return best
 
 

@@ -233,6 +233,17 @@ def test_languages_on_held_out_and_mixed_texts(spark):
             assert found.main == row.lang and found.share == (0 if row.lang == "und" else 1)
 
 
+def test_all_languages_of_a_mixed_text_are_found(spark):
+    rng = random.Random(3)
+    letters = {"aa": "abcd", "bb": "efgh", "cc": "ijkl", "dd": "mnop", "ee": "qrst"}
+    write = lambda lang, n: " ".join("".join(rng.choices(letters[lang], k=6)) for _ in range(n))
+    model = languages.fit_languages(spark.createDataFrame([(i, write(l, 60), l) for i, l in enumerate([*letters] * 20)], SCHEMA))
+    mixed = " ".join(write(l, 100 + 20 * i) for i, l in enumerate(letters))
+    found = languages.detect_languages(spark.createDataFrame([(0, mixed, None)], SCHEMA), model).first().language
+    assert found.languages == ["ee", "dd", "cc", "bb", "aa"]
+    assert all(abs(s - n / 700) < 0.01 for s, n in zip(found.shares, (180, 160, 140, 120, 100), strict=True))
+
+
 def test_sharding_is_a_balanced_and_stable_shuffle(spark):
     for total in (0, 1, 2, 7, 24, 1000, 4097):
         rows = spark.range(total).select(F.col("id").alias("k"))
