@@ -20,8 +20,6 @@ from crashgrid.llm.simhash import first_of_each_group
 from crashgrid.llm.vocabulary import RANK_FILE, read_ranks, tokenizer_file
 from crashgrid.session import materialize
 
-SMALLEST_SHARE = 0.5
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repeat themselves or lie outside their language's perplexity band."""
@@ -30,10 +28,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language makes up half of the words."""
+    """Drop documents without letters and those unlike all languages of the table, mixed or not.
+
+    If no document has a language, there is nothing to compare with, and all with letters stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     name = fresh_name(docs, "language")
-    found = detect_languages(docs, fit_languages(docs), name=name)
-    return found.where(column(name).share >= SMALLEST_SHARE).select(*map(column, docs.columns))
+    found = detect_languages(docs, model, name=name)
+    return found.where(column(name).known).select(*map(column, docs.columns))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from crashgrid.llm.grams import BITS, SPACE, count_grams, grams, symbols
 from crashgrid.llm.rows import add_results, column
@@ -40,8 +40,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     return LanguageModel(languages.tolist(), np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32))
 
 
-def word_likelihoods(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Likelihood of each word in each language, the best scaled to 1, and the number of words per text."""
+def word_likelihoods(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Likelihood of each word in each language, the best scaled to 1; the number of words per text; each word's likeness.
+
+    Likeness is the log of how much likelier the word's trigrams are in its best language than if all trigrams were equally common.
+    """
     folded, starts = symbols(texts, ORDER - 1, letters_only=True)
     letter = folded != SPACE
     first = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
@@ -53,7 +56,8 @@ def word_likelihoods(model: LanguageModel, texts: list[str | None]) -> tuple[np.
     for i, table in enumerate(model.log_p):
         sums = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])
         log[:, i] = sums[last] - sums[first - ORDER + 1]
-    return np.exp(log - log.max(1, keepdims=True, initial=-np.inf)), words
+    best = log.max(1, initial=-np.inf)
+    return np.exp(log - best[:, None]), words, best + (last - first + ORDER - 1) * np.log(1 << BITS * ORDER)
 
 
 def mixtures(likely: np.ndarray, words: np.ndarray, penalty: float) -> np.ndarray:
@@ -96,7 +100,9 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     ``main`` is the language with the largest share and ``share`` that share;
     ``languages`` and ``shares`` list the whole set, largest first, ties by
-    name.  A null text, or one without letters, is ``und`` with share 0.
+    name.  ``known`` is false if the text's words are like none of the model's
+    languages: less likely in them than if all trigrams were equally common.  A
+    null text, or one without letters, is ``und`` with share 0 and not known.
     ``penalty`` is charged for each further language, times the log of the
     number of words.
     """
@@ -106,19 +112,21 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
         known = shared.value
 
         def detect(texts):
-            found = [(UNDETERMINED, 0.0, [], [])] * len(texts)
+            found = [(UNDETERMINED, 0.0, [], [], False)] * len(texts)
             if known.languages:
-                likely, words = word_likelihoods(known, texts)
+                likely, words, likeness = word_likelihoods(known, texts)
                 filled = np.flatnonzero(words)
                 if len(filled):
-                    for i, shares in zip(filled.tolist(), mixtures(likely, words[filled], penalty)):
+                    alike = np.add.reduceat(likeness, np.concatenate([[0], np.cumsum(words[filled])[:-1]])) > 0
+                    for i, shares, like in zip(filled.tolist(), mixtures(likely, words[filled], penalty), alike.tolist()):
                         order = [j for j in np.argsort(-shares, kind="stable").tolist() if shares[j] > 0]
                         names, parts = [known.languages[j] for j in order], shares[order].clip(0, 1).tolist()
-                        found[i] = names[0], parts[0], names, parts
+                        found[i] = names[0], parts[0], names, parts, like
             return [*zip(*found)]
 
         return detect
 
     result = StructType([StructField("main", StringType()), StructField("share", DoubleType()),
-                         StructField("languages", ArrayType(StringType())), StructField("shares", ArrayType(DoubleType()))])
+                         StructField("languages", ArrayType(StringType())), StructField("shares", ArrayType(DoubleType())),
+                         StructField("known", BooleanType())])
     return add_results(docs, [text], name, result, start, carry)

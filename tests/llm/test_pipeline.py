@@ -46,6 +46,17 @@ def test_stages(spark, folder):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, path).count() == len(rows)
 
 
+def test_language_stage_keeps_unlabelled_and_mixed_documents(spark):
+    letters = {"aa": "abcd", "bb": "efgh", "cc": "ijkl"}
+    text = {lang: " ".join(a + b + c + d for a in own for b in own for c in own for d in own) for lang, own in letters.items()}
+    rows = [*((i, text[lang], lang, None, 0) for i, lang in enumerate(letters)), (3, " ".join(text.values()), None, None, 0),
+            (4, "12 34 !!", "aa", None, 0), (5, "ωψχφ υτσρ " * 50, None, None, 0)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    left = lambda found: sorted(r.doc_id for r in corpus_pipeline.known_language(spark, found, "").collect())
+    assert left(docs) == [0, 1, 2, 3]
+    assert left(docs.withColumn("lang", F.lit(None).cast("string"))) == [0, 1, 2, 3, 5]
+
+
 JOBS = [jobs.document_shards, jobs.document_token_counts, jobs.document_tokens, jobs.document_quality, jobs.document_near_duplicates,
         jobs.document_licences, jobs.benchmark_leaks, jobs.document_languages]
 
