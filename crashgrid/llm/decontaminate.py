@@ -144,9 +144,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
 
     Items are searched for in blocks of about ``ITEM_BYTES``, one pass over the
     documents for each, so workers hold one block's automaton whatever the
-    number of items.
+    number of items.  Items with equal texts are spread over the blocks too.
     """
-    known = items.select(column(item_id).cast("string").alias("id"), column(item_text).alias("text")).where("text is not null")
+    known = items.select(column(item_id).cast("string").alias("id"), column(item_text).alias("text")).where("text is not null").distinct()
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // ITEM_BYTES + 1
     kept = docs.columns if carry is None else carry
@@ -156,7 +156,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
                          StructField("kept", BooleanType())])
     found, earlier = docs, []
     for block in range(blocks):
-        rows = known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        rows = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         shared = docs.sparkSession.sparkContext.broadcast(Items([(r.id, words_of(r.text)) for r in rows], window))
         if block < blocks - 1:
             into = fresh_name(docs, f"found_{block}")

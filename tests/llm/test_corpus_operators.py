@@ -216,6 +216,22 @@ def test_leaks_equal_brute_force(spark, docs, texts, monkeypatch, block):
     assert total > 50
 
 
+def test_copies_of_an_item_are_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "ITEM_BYTES", 1000)
+    sizes, make = [], decontaminate.Items.__init__
+
+    def counted(self, items, window):
+        sizes.append(len(items))
+        make(self, items, window)
+
+    monkeypatch.setattr(decontaminate.Items, "__init__", counted)
+    passage = "some words of an item that many rows hold"
+    items = spark.createDataFrame([(i, passage) for i in range(100)] + [(None, passage)] * 100, "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame([(1, f"so {passage} here", None)], SCHEMA), items, window=4).first().leaks
+    assert sum(sizes) == 101 and max(sizes) < 60
+    assert found["items"] == sorted(map(str, range(100))) and [tuple(s) for s in found.spans] == [(1, 10)]
+
+
 def test_languages_on_held_out_and_mixed_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": "ba ko mi tu sel".split(), "bb": "sch ür ein keit pf".split()}
