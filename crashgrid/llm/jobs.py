@@ -9,6 +9,7 @@ from crashgrid.llm.byte_bpe import decode_ids, encode_texts
 from crashgrid.llm.decontaminate import find_leaks
 from crashgrid.llm.languages import detect_languages, fit_languages
 from crashgrid.llm.licences import known_licences, scan_licences
+from crashgrid.llm.manifest import build_manifest, fold, leaf_digest, siblings
 from crashgrid.llm.quality import judge_quality
 from crashgrid.llm.sharding import assign_shards
 from crashgrid.llm.simhash import near_duplicates
@@ -89,3 +90,21 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     found = detect_languages(docs, fit_languages(docs.where("not held_out")), carry=["doc_id", "held_out"])
     return found.select("doc_id", "held_out", F.col("language.main").alias("lang_pred"), F.col("language.share").alias("score"),
                         "language.languages", "language.shares")
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle tree over all documents, one subtree per language, and a trial of its proofs.
+
+    Where the CRC-32 of a document's id is divisible by 7, one character is added
+    to its recorded length, and its proof must no longer lead to the root.
+    """
+    docs = table(spark, source_dir, "documents")
+    leaf = lambda n_chars: leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                       F.when(altered & F.col("n_chars").isNotNull(), leaf(F.col("n_chars") + 1)).alias("altered_leaf"))
+    path = F.col("manifest.path")
+    proven = build_manifest(rows, "doc_id", "lang", "leaf").select(
+        "doc_id", "leaf", "manifest.subroot", "manifest.root", F.sha2(siblings(path), 256).alias("proof_sha256"),
+        fold(F.coalesce("altered_leaf", "leaf"), path).alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
