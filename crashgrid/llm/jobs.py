@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from crashgrid.llm.byte_bpe import decode_ids, encode_texts
 from crashgrid.llm.decontaminate import find_leaks
+from crashgrid.llm.jaccard import similar_documents
 from crashgrid.llm.languages import detect_languages, fit_languages
 from crashgrid.llm.licences import known_licences, scan_licences
 from crashgrid.llm.manifest import build_manifest, fold, leaf_digest, siblings
+from crashgrid.llm.negatives import mine_negatives
 from crashgrid.llm.quality import judge_quality
 from crashgrid.llm.sharding import assign_shards
 from crashgrid.llm.simhash import near_duplicates
@@ -108,3 +110,21 @@ def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "leaf", "manifest.subroot", "manifest.root", F.sha2(siblings(path), 256).alias("proof_sha256"),
         fold(F.coalesce("altered_leaf", "leaf"), path).alias("folded_root"))
     return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct four-word shingles of every document, and the smallest id of those it reaches over links of 85 % similarity."""
+    found = similar_documents(table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.col("jaccard.size").alias("n_shingles"), F.col("jaccard.group").alias("component_id"))
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every 50th vector and its five nearest of the same label, the three best of other labels at 50 to 95 % of that score.
+
+    The label of every seventh vector counts as the next one.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", "embedding", label.alias("label"))
+    return mine_negatives(vectors, anchors=F.col("vec_id") % 50 == 0).select(
+        *(F.col(a).alias(b) for a, b in (("anchor", "anchor_id"), ("positive", "positive_id"))), "rank",
+        F.col("negative").alias("negative_id"), "positive_score", "negative_score")
