@@ -9,10 +9,14 @@ fan-out shrinks.  Null keys never match (plain equi-joins).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import as_boolean
+from ..session import materialize
 from .clean import ENTITY_KEYS, FACTOR_FLAGS, REPORT_KEYS
 from .impute import exclude_containing
 
@@ -51,6 +55,19 @@ def link_entities(location: DataFrame, factors: DataFrame, entity: DataFrame, co
     return _distinct_columns(reports.join(entities, on=ENTITY_KEYS, how="inner"), columns)
 
 
+def count_entity_links(location: DataFrame, factors: DataFrame, entity: DataFrame, extras: list[str]) -> DataFrame:
+    """How many rows of :func:`link_entities` have each combination of claim link columns, vehicles and ``extras``.
+
+    Each side is counted per key and the counts are multiplied (``links``), so no linked row is made.
+    """
+    reports = factors.select(*REPORT_KEYS, *FACTOR_FLAGS).distinct().groupBy(*REPORT_KEYS).agg(F.count(F.lit(1)).alias("reports"))
+    entities = entity.select(*ENTITY_KEYS, *ENTITY_EXTRAS).distinct().groupBy(*ENTITY_KEYS, *extras).agg(F.count(F.lit(1)).alias("entities"))
+    kept = list(dict.fromkeys([*POLICE_LINK_SOURCES, *ENTITY_KEYS, "total_vehicles_involved"]))
+    linked = location.select(*REPORT_KEYS, "municipality").distinct().join(reports, on=REPORT_KEYS, how="inner")
+    narrowed = linked.groupBy(*kept).agg(F.sum("reports").alias("reports"))
+    return narrowed.join(entities, on=ENTITY_KEYS, how="inner").select(*kept, *extras, (F.col("reports") * F.col("entities")).alias("links"))
+
+
 def _distinct_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of distinct ``rows``, made distinct again only where a column was dropped."""
     narrowed = rows.select(*columns)
@@ -68,7 +85,7 @@ def prepare_claims(claims_clean: DataFrame) -> DataFrame:
         "crash_configuration": F.lower("crash_configuration"),
         "crash_severity": F.lower("crash_severity"),
         "pedestrian": as_boolean(F.col("pedestrian_flag")),
-    }).withColumnRenamed("total_victims", "total_casualty")
+    }).drop("pedestrian_flag").withColumnRenamed("total_victims", "total_casualty")
 
 
 def prepare_police(entity_links: DataFrame) -> DataFrame:
@@ -84,17 +101,56 @@ def prepare_police(entity_links: DataFrame) -> DataFrame:
 
 
 def count_police_matches(claims: DataFrame, police: DataFrame) -> DataFrame:
-    """For each distinct prepared claim, the number of police rows it matches.
+    """For each distinct prepared claim, the number of police rows (the sum of ``links``) that it matches.
 
-    The police side is first counted per link key, so no claim-police pair is
+    The police side is first summed per link key, so no claim-police pair is
     ever materialised; the join is then one-to-one on the key.
     """
-    per_key = police.groupBy(*CLAIM_LINK_KEYS).agg(F.count(F.lit(1)).alias("police_matches"))
+    per_key = police.groupBy(*CLAIM_LINK_KEYS).agg(F.sum("links").alias("police_matches"))
     distinct_claims = claims.distinct()
     joined = distinct_claims.join(per_key, on=CLAIM_LINK_KEYS, how="left")
     return joined.withColumn("police_matches", F.coalesce("police_matches", F.lit(0)).cast("long"))
 
 
+def closest_police_keys(claims: DataFrame, police: DataFrame) -> DataFrame:
+    """For each distinct combination of link keys of claims, the keys on which its closest police rows differ.
+
+    Closest are the police rows that equal the claim on the most keys; null
+    equals nothing.  ``failed_keys`` lists the others in link order, and a claim
+    whose closest rows fail on different keys has several lists.  Without police
+    rows all keys fail.
+
+    Keys are left out one by one: all choices of seven keys are joined first,
+    then of six for the claims still open, and so on.  Each choice is reduced to
+    its distinct values before it is joined, so hot values cost one row.
+    """
+    n = len(CLAIM_LINK_KEYS)
+    still_open = materialize(claims.select(*CLAIM_LINK_KEYS).distinct())
+    known = materialize(police.select(*CLAIM_LINK_KEYS).distinct())
+    found = []
+    for size in range(n, 0, -1):
+        choices = list(combinations(range(n), size))
+
+        def projected(rows: DataFrame, *keep) -> DataFrame:
+            parts = [F.struct(F.lit(i).alias("choice"), *(F.col(c) if k in kept else F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                                          for k, c in enumerate(CLAIM_LINK_KEYS))) for i, kept in enumerate(choices)]
+            complete = F.array(*(reduce(Column.__and__, [F.col(CLAIM_LINK_KEYS[k]).isNotNull() for k in kept]) for kept in choices))
+            usable = F.filter(F.array(*parts), lambda part: F.element_at(complete, part["choice"] + 1))
+            return rows.select(*keep, F.explode(usable).alias("part"))
+
+        whole = F.struct(*CLAIM_LINK_KEYS).alias("claim")
+        hits = projected(still_open, whole).join(projected(known).distinct(), on="part", how="inner")
+        failed = F.array(*(F.array(*(F.lit(c) for k, c in enumerate(CLAIM_LINK_KEYS) if k not in kept)).cast("array<string>") for kept in choices))
+        hits = materialize(hits.select("claim", F.element_at(failed, F.col("part.choice") + 1).alias("failed_keys")).distinct())
+        found.append(hits)
+        same = reduce(Column.__and__, [still_open[c].eqNullSafe(F.col(f"claim.{c}")) for c in CLAIM_LINK_KEYS])
+        still_open = materialize(still_open.join(hits.select("claim").distinct(), same, "left_anti"))
+        if still_open.isEmpty():
+            break
+    found.append(still_open.select(F.struct(*CLAIM_LINK_KEYS).alias("claim"), F.array(*map(F.lit, CLAIM_LINK_KEYS)).alias("failed_keys")))
+    return reduce(DataFrame.unionByName, found).select("claim.*", "failed_keys")
+
+
 def pair_claims_police(claims: DataFrame, police: DataFrame,
                        claim_columns: list[str], police_columns: list[str]) -> DataFrame:
     """Claim-police pairs on the eight link keys, each side reduced to the listed columns."""

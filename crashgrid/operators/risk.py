@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import round_exact
+from ..functions.severity import severity_weight
+from ..session import materialize
+
 TIER_LABELS = ["low", "moderate", "high"]
 TIER_PROBS = (0.5, 0.8)
 _SCALE = 1_000_000  # cut-off shares are compared as exact integers of this scale
@@ -45,6 +49,45 @@ def exact_cutoffs(scores: DataFrame, column: str = "risk_score", probs=TIER_PROB
                        F.lit(found["total"]).cast("long").alias("scored_cells"))
 
 
+def group_cutoffs(scores: DataFrame, by: str, column: str = "risk_score", probs=TIER_PROBS) -> DataFrame:
+    """The exact cut-offs of :func:`exact_cutoffs` for every group, in one pass over all of them.
+
+    One row per value of ``by`` (null is a group) with a score: ``q50``, ``q80``.
+    As there, only scores between two approximate percentiles are sorted, so a
+    group that holds most of the rows is no single task's work.
+    """
+    values = scores.select(F.col(by).alias("g"), F.col(column).alias("s")).where(F.col("s").isNotNull())
+    edges = [min(1.0, max(0.0, p + side * _MARGIN)) for p in probs for side in (-1, 1)]
+    found = values.groupBy(F.col("g").alias("of_g")).agg(F.percentile_approx("s", edges, _ACCURACY).alias("edges"), F.count("s").alias("total"))
+    enclosed = F.array(*(F.struct(F.lit(_qname(p)).alias("cut"), (F.lit(int(round(p * _SCALE))) * F.col("total")).alias("need"),
+                                  F.least(F.greatest("s", F.col("edges")[2 * i]), F.col("edges")[2 * i + 1]).alias("s"))
+                         for i, p in enumerate(probs)))
+    counts = values.join(found, F.col("g").eqNullSafe(F.col("of_g"))).select("g", F.inline(enclosed)).groupBy("g", "cut", "need", "s").agg(
+        F.count(F.lit(1)).alias("n"))
+    running = counts.withColumn("upto", F.sum("n").over(Window.partitionBy("g", "cut").orderBy("s")))
+    reached = running.where(F.col("upto") * F.lit(_SCALE) >= F.col("need"))
+    return reached.groupBy(F.col("g").alias(by)).agg(*[F.min(F.when(F.col("cut") == _qname(p), F.col("s"))).alias(_qname(p)) for p in probs])
+
+
+def yearly_risk(facts: DataFrame) -> DataFrame:
+    """Risk of every map cell and time of day per year, tiered against the scores of the same year.
+
+    ``facts`` are crash facts on the map grid.  ``first_high_year`` is the
+    earliest year in which the cell was high: in that year its hotspot is new.
+    """
+    key = ["lat_bin", "lon_bin", "time_period"]
+    yearly = facts.groupBy(*key, "year").agg(F.sum("total_crashes").cast("long").alias("total_crashes"),
+                                             round_exact(F.avg(severity_weight(F.col("crash_severity"))), 2).alias("avg_severity_weight"))
+    scored = materialize(with_risk_score(yearly))
+    cuts = group_cutoffs(scored, "year").withColumnRenamed("year", "of_year")
+    tiered = scored.join(cuts, F.col("year").eqNullSafe(F.col("of_year")), "left").withColumn(
+        "hotspot_risk_level", tier(F.col("risk_score"), F.col("q50"), F.col("q80")))
+    # A cell has one row per year, so its window is small.
+    first_high = F.min(F.when(F.col("hotspot_risk_level") == "high", F.col("year"))).over(Window.partitionBy(*key))
+    return tiered.withColumn("first_high_year", first_high).select(
+        *key, "year", "total_crashes", "avg_severity_weight", "risk_score", "hotspot_risk_level", "first_high_year")
+
+
 def approx_cutoffs(scores: DataFrame, column: str = "risk_score", probs=TIER_PROBS,
                    accuracy: int = 1000) -> DataFrame:
     """One row of approximate cut-offs (rank error at most 1/``accuracy``) and the count."""

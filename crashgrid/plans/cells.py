@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_avg
-from ..operators import cells, risk, zones
+from ..operators import cells, nearest, risk, zones
 from ..session import concurrently, materialize, table_path
 from ..sources.tables import write_and_reload
 from . import claims, feeds
@@ -174,6 +174,32 @@ def training_feature_stats(spark: SparkSession, src: str) -> DataFrame:
     return training_stats_of(cell_feature_rows(spark, src))
 
 
+def nearest_site_conditions(spark: SparkSession, src: str) -> DataFrame:
+    """Every crash cell with the weather and traffic of the nearest polled cell at the same time of day.
+
+    Most crash cells have no polling site of their own, and overall means say
+    little about them.  ``distance_m`` tells how far the conditions come from.
+    """
+    profiles, conditions = concurrently(lambda: materialize(crash_cell_profile(spark, src).select(*cells.CELL_KEY)),
+                                        lambda: materialize(condition_cells(spark, src)))
+    return attach_nearest(profiles, conditions)
+
+
+def attach_nearest(profiles: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Cell keys with the conditions of the nearest cell that has any; nulls where there is none."""
+    chosen = nearest.nearest_sites(profiles, conditions, "time_period")
+    measures = [*cells.WEATHER_MEASURES, *cells.WEATHER_LABELS, *cells.TRAFFIC_MEASURES]
+    there = conditions.select(F.col("time_period"), F.col("lat_bin").alias("site_lat"), F.col("lon_bin").alias("site_lon"), *measures)
+    known = chosen.join(there, on=["time_period", "site_lat", "site_lon"], how="inner")
+    return profiles.join(known, on=cells.CELL_KEY, how="left").select(
+        *cells.CELL_KEY, F.col("site_lat").alias("site_lat_bin"), F.col("site_lon").alias("site_lon_bin"), "distance_m", *measures)
+
+
+def cell_risk_by_year(spark: SparkSession, src: str) -> DataFrame:
+    """Crashes, risk score and tier of every cell and time of day per year, and the year in which it first was high."""
+    return risk.yearly_risk(cells.with_grid(claims.crash_fact_rows(spark, src)))
+
+
 def hotspot_zones(spark: SparkSession, src: str) -> DataFrame:
     """High-risk cells with the zone of touching high-risk cells that each belongs to, per time of day."""
     high = hotspot_risk_tiers(spark, src).where("hotspot_risk_level = 'high'")

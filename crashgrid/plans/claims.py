@@ -68,23 +68,44 @@ def prepared_police(spark: SparkSession, src: str, columns: list[str] | None = N
     return link.prepare_police(police.entity_links(spark, src, columns and [*link.POLICE_LINK_SOURCES, *columns]))
 
 
+def counted_police(spark: SparkSession, src: str, extras: tuple[str, ...] = ()) -> DataFrame:
+    """Linked police rows ready to meet claims, counted (``links``) instead of listed."""
+    return link.prepare_police(police.entity_link_counts(spark, src, list(extras)))
+
+
 def claims_police_link(spark: SparkSession, src: str) -> DataFrame:
     """Per distinct prepared claim, the number of linked police rows it matches."""
-    counted = link.count_police_matches(prepared_claims(spark, src), prepared_police(spark, src))
+    counted = link.count_police_matches(prepared_claims(spark, src), counted_police(spark, src))
     return counted.select("municipality", "year", "month", "region", "latitude", "longitude", "time", "day",
                           "street", "total_crashes", "police_matches")
 
 
+def claims_without_police(spark: SparkSession, src: str) -> DataFrame:
+    """Distinct prepared claims that match no police row, with the link keys on which the closest rows differ.
+
+    Shows which linking column to mend: a key that fails alone is often spelled
+    differently in the two sources.
+    """
+    claims, reports = materialize(prepared_claims(spark, src).distinct()), materialize(counted_police(spark, src))
+    closest = link.closest_police_keys(claims, reports).where(F.size("failed_keys") > 0)
+    keys = [F.col(f"c.{c}").eqNullSafe(F.col(f"k.{c}")) for c in link.CLAIM_LINK_KEYS]
+    rows = claims.alias("c").join(closest.alias("k"), keys).select("c.*", "k.failed_keys")
+    named = F.transform("failed_keys", lambda key: F.when(key == "pedestrian", "pedestrian_flag").otherwise(key))
+    return rows.select("municipality", "year", "month", "region", "crash_configuration", "total_casualty",
+                       F.col("pedestrian").alias("pedestrian_flag"), "crash_severity", "day", "time", "street", "cross_street",
+                       "is_intersection_crash", "total_crashes", "latitude", "longitude", "city", named.alias("failed_keys"))
+
+
 def crash_severity_rules(spark: SparkSession, src: str) -> DataFrame:
     """Severity class and pair count per distinct (casualty, crashes, damage, vehicles)."""
     claims = prepared_claims(spark, src).select(*link.CLAIM_LINK_KEYS, "total_crashes")
-    pol = prepared_police(spark, src).select(*link.CLAIM_LINK_KEYS, "damage_severity", "total_vehicles_involved")
+    pol = counted_police(spark, src, ("damage_severity",))
     # Counting pairs needs multiplicities, not sets: count each side per
     # (key, attributes) first and multiply, so no pair is materialised.
     c = claims.groupBy(*claims.columns).agg(F.count(F.lit(1)).alias("nc"))
     p = (pol.withColumn("damage_severity", F.lower("damage_severity"))
          .groupBy(*link.CLAIM_LINK_KEYS, "damage_severity", "total_vehicles_involved")
-         .agg(F.count(F.lit(1)).alias("np")))
+         .agg(F.sum("links").alias("np")))
     pairs = c.join(p, on=link.CLAIM_LINK_KEYS, how="inner")
     combos = pairs.groupBy("total_casualty", "total_crashes", "damage_severity", "total_vehicles_involved").agg(
         F.sum(F.col("nc") * F.col("np")).cast("long").alias("pair_count"))
@@ -151,7 +172,7 @@ def claim_link_coverage(spark: SparkSession, src: str) -> DataFrame:
     Linkage has no crash identifier to rely on, so this is the monitor of how
     much of the insurer history the police causes actually reach.
     """
-    counted = link.count_police_matches(prepared_claims(spark, src), prepared_police(spark, src))
+    counted = link.count_police_matches(prepared_claims(spark, src), counted_police(spark, src))
     out = counted.groupBy("municipality").agg(
         F.count(F.lit(1)).alias("claims"),
         F.count_if(F.col("police_matches") > 0).alias("linked_claims"))

@@ -96,6 +96,12 @@ def entity_links(spark: SparkSession, src: str, columns: list[str] | None = None
     return materialize(link.link_entities(imputed_locations(spark, src), clean_factor_rows(spark, src), entity, columns))
 
 
+def entity_link_counts(spark: SparkSession, src: str, extras: list[str]) -> DataFrame:
+    """Number of linked police rows per claim link columns, vehicles and ``extras`` of the entities."""
+    return link.count_entity_links(imputed_locations(spark, src), clean_factor_rows(spark, src),
+                                   clean.clean_entity(_raw(spark, src, "police_entity")), extras)
+
+
 def entity_link(spark: SparkSession, src: str) -> DataFrame:
     """Distinct linked reports extended with matching entities' damage columns."""
     return entity_links(spark, src)
