@@ -109,6 +109,16 @@ def utc_day(ts: Column) -> Column:
     return F.to_date(wall_clock(ts, "UTC"))
 
 
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)\z"
+
+
+def instant(text: Column) -> Column:
+    """Time of an ISO-8601 text with date, time and offset; null for any other text, such as a time without a date."""
+    # Seconds and the colon of the offset may be missing, but not for the parser.
+    full = F.regexp_replace(F.regexp_replace(text, r"^(.{16})(?=[Z+-])", "$1:00"), r"([+-]\d\d)(\d\d)$", "$1:$2")
+    return F.when(F.rlike(text, F.lit(INSTANT)), F.try_to_timestamp(full))
+
+
 def local_calendar(ts: Column, zone: str = LOCAL_ZONE) -> dict[str, Column]:
     """Month, day, hour, day of week and derived flags of ``ts`` in local time."""
     local = wall_clock(ts, zone)

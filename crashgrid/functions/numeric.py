@@ -14,9 +14,12 @@ def exact_avg(col: Column) -> Column:
     A floating-point sum depends on the order partitions are combined in, so the
     same rows could give 4.745 on one run and 4.744999999999999 on another, and a
     later rounding to two places could flip.  Summing the values' decimal form is
-    exact, so the mean is the same however the work is split.
+    exact, so the mean is the same however the work is split.  If a value or the
+    sum does not fit the decimal type, the mean is that of the doubles.
     """
-    return F.avg(col.cast(EXACT)).cast("double")
+    exact = col.try_cast(EXACT)
+    mean = F.coalesce(F.try_avg(exact).cast("double"), F.avg(col))
+    return F.when(F.count(exact) == F.count(col), mean).otherwise(F.avg(col))
 
 
 def round_exact(col: Column, digits: int) -> Column:

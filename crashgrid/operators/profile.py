@@ -7,6 +7,8 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import exact_avg
+
 
 def value_counts(df: DataFrame, column: str, name: str = "rows", keep_null: bool = False) -> DataFrame:
     """Rows per distinct value of ``column``; nulls left out unless ``keep_null``."""
@@ -93,3 +95,58 @@ def summarize(df: DataFrame, columns: list[str]) -> DataFrame:
                      F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
             for i, c in enumerate(columns)]
     return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def shared_ranks(counts: DataFrame, by: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: place of each row within its group, greatest ``value`` first, nulls last, equal values sharing a place.
+
+    Only distinct values are put in order, so a group with most of the rows is still ranked in parallel.
+    """
+    sizes = counts.groupBy(F.col(by).alias("of_group"), F.col(value).alias("of_value")).agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("of_group").orderBy(F.desc_nulls_last("of_value")).rowsBetween(Window.unboundedPreceding, -1)
+    places = sizes.select("of_group", "of_value", (F.coalesce(F.sum("size").over(before), F.lit(0)) + 1).cast("int").alias(out))
+    return counts.join(places, counts[by].eqNullSafe(places["of_group"]) & counts[value].eqNullSafe(places["of_value"])).drop("of_group", "of_value")
+
+
+def column_shifts(training: DataFrame, live: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
+    """One row per column: how far the live values lie from the training values.
+
+    Numeric columns have both means and their difference in standard deviations
+    of the training values; it is null if these are all equal or a side has no
+    values.  Categorical columns have the share of live rows whose value does
+    not occur in training.
+    """
+    def melt(df: DataFrame, *stats) -> DataFrame:
+        row = df.agg(*(stat(F.col(c)).alias(f"{name}_{c}") for c in numeric for name, stat in stats))
+        return row.select(F.inline(F.array(*(F.struct(F.lit(c).alias("feature"), *(F.col(f"{name}_{c}").alias(name) for name, _ in stats)) for c in numeric))))
+
+    varied = lambda c: F.when(F.min(c) != F.max(c), F.stddev_samp(c))
+    numbers = melt(training, ("training_mean", exact_avg), ("spread", varied)).join(melt(live, ("live_mean", exact_avg)), "feature")
+    shift = F.round((F.col("live_mean") - F.col("training_mean")) / F.col("spread"), 3) + F.lit(0.0)
+
+    each = F.inline(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in categorical)))
+    known = training.select(each).distinct().withColumn("known", F.lit(True))
+    seen = live.select(each).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    unseen = seen.join(known, ["feature", "value"], "left").groupBy("feature").agg(
+        (F.sum(F.when(F.col("value").isNotNull() & F.col("known").isNull(), F.col("n")).otherwise(0)) / F.sum("n")).alias("unseen_share"))
+    names = live.sparkSession.createDataFrame([(c,) for c in categorical], "feature string")
+    return numbers.select("feature", "training_mean", "live_mean", shift.alias("shift")).unionByName(
+        names.join(unseen, "feature", "left"), allowMissingColumns=True)
+
+
+def column_profile(df: DataFrame, label: str) -> DataFrame:
+    """One row per column: its ``position`` from 1, the table's rows, and its filled and distinct values.
+
+    Values are counted per column first and the counts added up, so that one
+    pass serves all columns and no task holds a column's values.
+    """
+    each = F.array(*(F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                     for i, c in enumerate(df.columns, 1)))
+    counts = df.select(F.inline(each)).groupBy("position", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("position", "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled"),
+        F.count("value").alias("distinct_values"))
+    # An empty table has its columns too.
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns, 1)), "position int, column_name string")
+    return names.join(found, ["position", "column_name"], "left").select(
+        F.lit(label).alias("extract"), "column_name", "position", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "filled", "distinct_values")))

@@ -17,14 +17,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import windows
+from ..ml import features as fx
+from ..operators import cells as cells_op
+from ..operators import profile, windows
 from ..operators.live import complete_live
 from ..session import materialize, run_path
 from ..sources import feeds as feeds_source
-from ..streaming import jobs, store
+from ..streaming import alerts, jobs, store
 from . import cells, feeds, models
 
 
+SCORED_COLUMNS = ["window_start", "lat_bin", "lon_bin", "municipality", "time_period", *cells_op.WEATHER_MEASURES, *cells_op.WEATHER_LABELS,
+                  *cells_op.TRAFFIC_MEASURES, "predicted_level", "prob_low", "prob_moderate", "prob_high"]
+
+
 def _stored_windows(spark: SparkSession, src: str, feed: str, run: str | None, servers: str | None) -> DataFrame:
     folder = run_path(spark, src, f"{feed}_minute_windows", run)
     return _upserted(spark, jobs.window_stream(spark, jobs.Feed(src, servers), feed), folder)
@@ -136,10 +142,8 @@ def _scored(spark: SparkSession, src: str, folder: str, run: str | None, servers
 def live_hotspot_scoring(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None,
                          features: DataFrame | None = None) -> DataFrame:
     """Completed live rows scored by the saved forest as they stream in."""
-    keep = ["window_start", "lat_bin", "lon_bin", "municipality", "time_period", "avg_temp", "avg_speed",
-            "predicted_level", "prob_low", "prob_moderate", "prob_high"]
     folder = run_path(spark, src, "live_hotspot_scoring", run)
-    return _appended(spark, _scored(spark, src, folder, run, servers, features).select(*keep), folder)
+    return _appended(spark, _scored(spark, src, folder, run, servers, features).select(*SCORED_COLUMNS), folder)
 
 
 def _serve(spark: SparkSession, stream: DataFrame, kind: str, folder: str, mode: str = "update") -> DataFrame:
@@ -154,16 +158,25 @@ def _serve(spark: SparkSession, stream: DataFrame, kind: str, folder: str, mode:
     return latest.drop(store.BATCH)
 
 
+def _window_records(spark: SparkSession, src: str, feed: str, run: str | None, servers: str | None) -> DataFrame:
+    """Serving records of the stored windows.
+
+    Windows are stored under their own key and not under that of their record:
+    a later reading can change a window's site name, and the record under the
+    old name must go then.
+    """
+    stream = jobs.window_stream(spark, jobs.Feed(src, servers), feed)
+    return jobs.latest_records(_upserted(spark, stream, run_path(spark, src, f"latest_{feed}_records", run)), feed)
+
+
 def latest_weather_records(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """One serving record per weather key from its newest minute window."""
-    return _serve(spark, jobs.window_stream(spark, jobs.Feed(src, servers), "weather"), "weather",
-                  run_path(spark, src, "latest_weather_records", run))
+    return _window_records(spark, src, "weather", run, servers)
 
 
 def latest_traffic_records(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
     """One serving record per traffic point from its newest minute window."""
-    return _serve(spark, jobs.window_stream(spark, jobs.Feed(src, servers), "traffic"), "traffic",
-                  run_path(spark, src, "latest_traffic_records", run))
+    return _window_records(spark, src, "traffic", run, servers)
 
 
 def latest_hotspot_records(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
@@ -175,6 +188,26 @@ def latest_hotspot_records(spark: SparkSession, src: str, run: str | None = None
     return _serve(spark, _scored(spark, src, folder, run, servers).select(*cols), "hotspot", folder, mode="append")
 
 
+def high_risk_alerts(spark: SparkSession, src: str, run: str | None = None, servers: str | None = None) -> DataFrame:
+    """One alert whenever a cell turns high-risk in the live predictions, with the row before it."""
+    folder = run_path(spark, src, "high_risk_alerts", run)
+    scored = _scored(spark, src, folder, run, servers).select(*SCORED_COLUMNS)
+    store.run_to_end(store.start_batches(scored, alerts.alert_sink(folder), f"{folder}/checkpoint"))
+    found = alerts.read_alerts(spark, folder)
+    return alerts.turned_high(spark.createDataFrame([], scored.schema), None) if found is None else found.select(*alerts.ALERT_COLUMNS)
+
+
+def training_serving_drift(spark: SparkSession, src: str) -> DataFrame:
+    """For each of the 31 model inputs, how far live values lie from the training data.
+
+    Large shifts or many unseen values mean that predictions rest on conditions
+    that the model never saw.
+    """
+    features = cells.cell_feature_rows(spark, src)
+    live_rows = materialize(complete_live(feeds.condition_window_rows(spark, src), cells.training_stats_of(features).first()))
+    return profile.column_shifts(features, live_rows, fx.NUMERIC_FEATURES, fx.CATEGORICAL_FEATURES)
+
+
 def live_risk_shift(spark: SparkSession, src: str) -> DataFrame:
     """Live predictions next to the historical tier of the same cell and time of day.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType, VariantType
 
+from ..functions.dates import instant
 from ..functions.geo import geo_bin
 from .schemas import MESSAGES
 from .tables import spread, table_location
@@ -119,7 +120,7 @@ def decode_weather(messages: DataFrame, carry=MESSAGE_KEY) -> DataFrame:
         *carry, "name",
         geo_bin(F.col("latitude")).alias("latitude"),
         geo_bin(F.col("longitude")).alias("longitude"),
-        F.try_to_timestamp(F.col("date")).alias("event_time"),
+        instant(F.col("date")).alias("event_time"),
         "weather", "weather_description", "temp", "visibility", "clouds", "rain", "snow")
 
 
@@ -132,7 +133,7 @@ def decode_traffic(messages: DataFrame, carry=MESSAGE_KEY) -> DataFrame:
         geo_bin(F.col("longitude")).alias("longitude"),
         "current_speed", "free_flow_speed", "current_travel_time", "free_flow_travel_time",
         "confidence", "road_closure",
-        F.try_to_timestamp(F.col("date")).alias("event_time"),
+        instant(F.col("date")).alias("event_time"),
         (F.col("current_speed") - F.col("free_flow_speed")).cast("int").alias("speed_diff"))
 
 
