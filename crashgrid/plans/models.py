@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import period_from_band
 from ..ml import features as fx
 from ..ml import metrics, train
+from ..operators import cells as cells_op
+from ..operators import profile, risk
 from ..operators.scan import position_in_group
-from ..session import materialize, model_path, table_path
+from ..session import concurrently, materialize, model_path, table_path
 from ..sources.tables import write_table
-from . import cells
+from . import cells, claims
 
 FOREST = "risk_forest"
 # Written last, so a save that broke off is not taken for a model.
@@ -137,6 +141,65 @@ def batch_hotspot_predictions(spark: SparkSession, src: str) -> DataFrame:
     return train.predict(forest_model(spark, src, features), features, fx.KEY)
 
 
+def intersection_risk_check(spark: SparkSession, src: str) -> DataFrame:
+    """Intersections of each municipality ranked by recorded crashes, with the highest tier that the model gives them.
+
+    Shows whether intersections known to be dangerous are predicted to be so.
+    """
+    known = lambda c: F.col(c).isNotNull() & ~F.lower(c).contains("unknown")
+    rows = claims.clean_claim_rows(spark, src).distinct().where(
+        (F.lower("is_intersection_crash") == "yes") & known("municipality") & known("street") & known("cross_street"))
+    placed = cells_op.with_grid(rows).select(
+        F.lower("municipality").alias("municipality"), F.least(F.lower("street"), F.lower("cross_street")).alias("street_a"),
+        F.greatest(F.lower("street"), F.lower("cross_street")).alias("street_b"), "total_crashes",
+        "lat_bin", "lon_bin", period_from_band(F.col("time")).alias("time_period"))
+    codes = F.create_map(*(F.lit(x) for i, level in enumerate(fx.LEVELS) for x in (level, i)))
+    predicted = batch_hotspot_predictions(spark, src).select(*fx.KEY, codes[F.col("predicted_level")].alias("code"))
+    crossings = materialize(placed.join(predicted, fx.KEY, "left").groupBy("municipality", "street_a", "street_b").agg(
+        F.sum("total_crashes").cast("long").alias("total_crashes"), F.max("code").alias("code")))
+    ranked = profile.shared_ranks(crossings, "municipality", "total_crashes", "crash_rank")
+    level = F.when(F.col("code").isNotNull(), fx.decode_level(F.col("code")))
+    return ranked.select("municipality", "street_a", "street_b", "total_crashes", "crash_rank", level.alias("predicted_level"))
+
+
+def year_inputs(facts: DataFrame, conditions: DataFrame, year: int) -> DataFrame:
+    """Feature rows as known before ``year``, with the tier that earlier crashes give them as ``history_level``."""
+    features = cells_op.build_features(cells_op.profile_cells(facts.where(F.col("year") < year)), conditions)
+    scored = risk.with_risk_score(features)
+    tiers = risk.label_tiers(scored, risk.exact_cutoffs(scored))
+    return tiers.withColumnRenamed("hotspot_risk_level", "history_level").withColumn("target_year", F.lit(year))
+
+
+def next_year_risk_forecast(spark: SparkSession, src: str) -> DataFrame:
+    """Risk tier of every known cell in the latest year and the one after it, forecast from earlier crashes.
+
+    The forest learns from the year before the latest: inputs from before that
+    year, tiers from that year alone.  The forecast for the latest year can so
+    be held against what happened (``actual_level``).
+    """
+    facts, conditions = concurrently(lambda: claims.crash_fact_rows(spark, src), lambda: materialize(cells.condition_cells(spark, src)))
+    latest = facts.agg(F.max("year")).first()[0]
+    yearly = materialize(risk.yearly_risk(cells_op.with_grid(facts)).select(
+        F.col("year").alias("of_year"), *(F.col(c).alias(f"of_{c}") for c in fx.KEY), F.col("hotspot_risk_level").alias("tier")))
+
+    def known(year: int) -> DataFrame:
+        rows = year_inputs(facts, conditions, year)
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in fx.KEY])
+        happened = rows.join(yearly.where(F.col("of_year") == year), same, "left")
+        tier = F.coalesce("tier", F.lit("low")) if year <= latest else F.lit(None).cast("string")
+        return materialize(happened.withColumn("hotspot_risk_level", tier).drop(*yearly.columns))
+
+    past, now, ahead = concurrently(*(lambda y=y: known(y) for y in ((latest or 0) - 1, latest or 0, (latest or 0) + 1)))
+    columns = ["target_year", *fx.KEY, "history_level", F.col("hotspot_risk_level").alias("actual_level")]
+    targets = now.unionByName(ahead)
+    if past.isEmpty():
+        none = [F.lit(None).cast(t).alias(c) for c, t in (("predicted_level", "string"), *((f"prob_{lv}", "double") for lv in fx.LEVELS))]
+        return targets.where(F.lit(False)).select(*columns, *none)
+    model = train.train_forest(past)
+    train.save_model(model, model_path(spark, src, "next_year_forest"))
+    return train.predict(model, targets, columns)
+
+
 def risk_forest_holdout_metrics(spark: SparkSession, src: str) -> DataFrame:
     return metrics.weighted_metrics(test_predictions(spark, src))
 
