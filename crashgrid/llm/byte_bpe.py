@@ -9,6 +9,7 @@ are remembered within the worker, up to a fixed number.
 
 from __future__ import annotations
 
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -122,16 +123,23 @@ class MergeReplay:
         return ids
 
 
-_loaded: dict[int, tuple[MergeReplay, dict[str, bytes]]] = {}
+_loaded: dict[bytes, tuple[MergeReplay, dict[str, bytes]]] = {}
 
 
-def _replay_of(ranks) -> tuple[MergeReplay, dict[str, bytes]]:
+def vocabulary_digest(ranks: dict[bytes, int]) -> bytes:
+    """Digest that tells vocabularies apart by all their tokens and ids."""
+    digest = sha256()
+    for token, rank in sorted(ranks.items()):
+        digest.update(b"%d %d " % (len(token), rank) + token)
+    return digest.digest()
+
+
+def _replay_of(digest: bytes, ranks) -> tuple[MergeReplay, dict[str, bytes]]:
     """The replay and remembered words of this broadcast vocabulary; workers live longer than tasks."""
-    key = hash((len(ranks.value), *list(ranks.value)[-3:]))
-    if key not in _loaded:
+    if digest not in _loaded:
         _loaded.clear()
-        _loaded[key] = MergeReplay(ranks.value), {}
-    return _loaded[key]
+        _loaded[digest] = MergeReplay(ranks.value), {}
+    return _loaded[digest]
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: str = "encoded",
@@ -141,10 +149,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", n
     ``ids`` packs the ids as little-endian unsigned 32-bit integers.  No string
     of a text is read as a special token.  A null or empty text has no ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, digest = docs.sparkSession.sparkContext.broadcast(ranks), vocabulary_digest(ranks)
 
     def start():
-        replay, known = _replay_of(shared)
+        replay, known = _replay_of(digest, shared)
         pieces_of = regex.compile(pattern).findall
 
         def encode(texts):

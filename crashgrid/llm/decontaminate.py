@@ -8,6 +8,7 @@ stands in some item.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -18,7 +19,8 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 from crashgrid.llm.rows import add_results, column, fresh_name
 from crashgrid.session import materialize
 
-ITEM_BYTES = 8_000_000
+# An automaton takes about 100 times the memory of its items.
+ITEM_BYTES = 2_000_000
 # Words are runs of digits, letters and all characters beyond ASCII; A-Z are lower-cased.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -48,13 +50,12 @@ class Items:
                     ends.append((last, min(place, window), item))
             last = self._extend(last, -1 - n)  # no document has this word, so no match runs on into the next item
         self.shortest = min((size for _, size, _ in ends), default=window)
-        # Items by the state that stands for their window, and the next such state towards the root.
-        self.found: dict[int, list[tuple[int, str | None]]] = {}
+        # Items by the state that stands for their window and its size, and the next such state towards the root.
+        self.found: dict[int, dict[int, set[str | None]]] = {}
         for state, size, item in ends:
             while self.length[self.link[state]] >= size:
                 state = self.link[state]
-            if (size, item) not in (known := self.found.setdefault(state, [])):
-                known.append((size, item))
+            self.found.setdefault(state, {}).setdefault(size, set()).add(item)
         self.above = [-1] * len(self.next)
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
             up = self.link[state]
@@ -87,6 +88,7 @@ class Items:
         """Spans of words (start, end) inside windows, merged and in order, and the items that these are from."""
         spans: list[tuple[int, int]] = []
         items: set[str | None] = set()
+        listed: set[tuple[int, int]] = set()
         known = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         edges = np.flatnonzero(np.diff(np.concatenate([[False], known >= 0, [False]]).astype(np.int8)))
         starts, ends = edges[::2], edges[1::2]
@@ -100,10 +102,12 @@ class Items:
                 state, matched = self.next[state][word], matched + 1
                 ending, longest = state if state in self.found else self.above[state], 0
                 while ending >= 0:
-                    for size, item in self.found[ending]:
+                    for size, owners in self.found[ending].items():
                         if size <= matched:
                             longest = max(longest, size)
-                            items.add(item)
+                            if (ending, size) not in listed:
+                                listed.add((ending, size))
+                                items |= owners
                     ending = self.above[ending]
                 if longest:
                     spans.append((at - longest, at))
@@ -145,44 +149,60 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     Items are searched for in blocks of about ``ITEM_BYTES``, one pass over the
     documents for each, so workers hold one block's automaton whatever the
     number of items.  Items with equal texts are spread over the blocks too.
+    With several blocks the documents are stored once, and each pass adds no
+    more than the spans that it found.
     """
     known = items.select(column(item_id).cast("string").alias("id"), column(item_text).alias("text")).where("text is not null").distinct()
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // ITEM_BYTES + 1
     kept = docs.columns if carry is None else carry
-    span = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
-    result = StructType([StructField("n_words", LongType()), StructField("spans", span),
-                         StructField("items", ArrayType(StringType())), StructField("cleaned", StringType()),
-                         StructField("kept", BooleanType())])
-    found, earlier = docs, []
-    for block in range(blocks):
-        rows = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(Items([(r.id, words_of(r.text)) for r in rows], window))
-        if block < blocks - 1:
-            into = fresh_name(docs, f"found_{block}")
-            carry = [*dict.fromkeys([*kept, text])]
-            found = materialize(add_results(found, [text, *earlier], into, result, _searching(shared, max_coverage, False), carry))
-            earlier = [into]
-    return add_results(found, [text, *earlier], name, result, _searching(shared, max_coverage, True), kept)
 
+    def automaton(block: int):
+        rows = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
+        return docs.sparkSession.sparkContext.broadcast(Items([(r.id, words_of(r.text)) for r in rows], window))
 
-def _searching(shared, max_coverage: float, last: bool):
+    span = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
+    hits = StructType([StructField("spans", span), StructField("items", ArrayType(StringType()))])
+    result = StructType([StructField("n_words", LongType()), *hits, StructField("cleaned", StringType()), StructField("kept", BooleanType())])
+    if blocks == 1:
+        return add_results(docs, [text], name, result, _describing(automaton(0), max_coverage), kept)
+    row, found = fresh_name(docs, "row_number"), fresh_name(docs, "found")
+    stored = materialize(docs.select(*map(column, dict.fromkeys([*kept, text]))).withColumn(row, F.monotonically_increasing_id()))
+    parts = [materialize(add_results(stored, [text], "hits", hits, _searching(automaton(b)), [row]).where(F.size("hits.spans") > 0)) for b in range(blocks)]
+    together = reduce(DataFrame.unionByName, parts).groupBy(F.col(row).alias("of_row")).agg(F.struct(
+        F.flatten(F.collect_list("hits.spans")).alias("spans"), F.flatten(F.collect_list("hits.items")).alias("items")).alias(found))
+    return add_results(stored.join(together, F.col(row) == F.col("of_row"), "left"), [text, found], name, result, _describing(None, max_coverage), kept)
+
+
+def _searching(shared):
+    """Spans and items of one block."""
     def start():
-        automaton = shared.value
+        found = shared.value.search
+
+        def search(texts):
+            rows = [found(words_of(text)) for text in texts]
+            return [[[{"start": a, "end": b} for a, b in spans] for spans, _ in rows], [[i for i in items if i is not None] for _, items in rows]]
+
+        return search
+
+    return start
 
-        def search(texts, earlier=repeat(None)):
+
+def _describing(shared, max_coverage: float):
+    """All that is said of a document, from a search or from what earlier passes found."""
+    def start():
+        def describe(texts, earlier=repeat(None)):
             rows = []
             for text, known in zip(texts, earlier):
                 words = words_of(text)
-                spans, items = automaton.search(words)
+                spans, items = shared.value.search(words) if shared else ([], set())
                 if known:
-                    spans = merged([*spans, *((s["start"], s["end"]) for s in known["spans"])])
-                    items |= set(known["items"])
+                    spans, items = merged([(s["start"], s["end"]) for s in known["spans"]]), set(known["items"])
                 hit = sum(end - start for start, end in spans)
                 rows.append((len(words), [{"start": a, "end": b} for a, b in spans], sorted(i for i in items if i is not None),
-                             without_spans(text, spans) if spans and last else None, hit <= max_coverage * len(words)))
+                             without_spans(text, spans) if spans else None, hit <= max_coverage * len(words)))
             return [*zip(*rows)]
 
-        return search
+        return describe
 
     return start

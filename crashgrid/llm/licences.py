@@ -36,6 +36,7 @@ NOTICES = {
 SPELLINGS = [("licenc", "licens"), (r"isation", "ization"), (r"ise(d|s)?\b", "ize$1"), (r"our(s|ed|able)?\b", "or$1"),
              (r"ogue(s)?\b", "og$1"), ("dgement", "dgment"), ("fulfill", "fulfil")]
 
+TITLE_WORDS = 8  # of a line that names a licence, at most
 _COPYRIGHT_LINE = r"^\W*(?:copyright\b\W*(?:\(c\)|©|\d{4}|<)|\(c\)\s*\d{4}|©)"
 
 
@@ -53,6 +54,19 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(lines, canonical), lambda line: line != "")
 
 
+def body_digest(lines: Column) -> Column:
+    """Digest of a text's canonical ``lines``; null if nothing is left.
+
+    A title in front and the party that lends its name in "neither the name of
+    ... nor" say nothing about the terms, and are left out.
+    """
+    title = F.get(lines, F.lit(0))
+    titled = (F.size(F.split(title, " ")) <= TITLE_WORDS) & F.rlike(title, F.lit(r"\blicens|\bbsd\b"))
+    body = F.array_join(F.when(titled, F.slice(lines, 2, F.size(lines))).otherwise(lines), " ")
+    party = F.regexp_replace(body, r"\bneither the name of .{1,200}? nor\b", "neither the name of nor")
+    return F.when(body != "", F.sha2(F.when(F.contains(body, F.lit("neither the name of")), party).otherwise(body), 256))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``(licence, text)``: the whole licence texts that come with this module.
 
@@ -72,16 +86,15 @@ def scan_licences(docs: DataFrame, known: DataFrame, notices: dict[str, str] = N
     texts, and those of copyright lines alone, have neither.
     """
     kept = docs.columns if carry is None else carry
-    digest = lambda lines: F.when(F.size(lines) > 0, F.sha2(F.array_join(lines, " "), 256))
     # Stored, so that Spark sees the table's size and broadcasts it only while it is small.
-    licences = materialize(known.select(digest(canonical_lines(F.col("text"))).alias("of_digest"), "licence").dropna().groupBy(
+    licences = materialize(known.select(body_digest(canonical_lines(F.col("text"))).alias("of_digest"), "licence").dropna().groupBy(
         "of_digest").agg(F.min("licence").alias("licence")))
     spark = docs.sparkSession
     lines = spark.createDataFrame(list(notices.items()), "notice string, licence string").select(
         canonical_lines(F.col("notice"))[0].alias("line"), "licence").dropna().distinct()
     named = F.create_map(*(F.lit(v) for row in lines.collect() for v in row))
     rows = docs.select(*map(column, kept), canonical_lines(column(text)).alias("canonical lines"))
-    rows = rows.select(*map(column, kept), digest(column("canonical lines")).alias("canonical digest"), F.array_sort(F.array_distinct(
+    rows = rows.select(*map(column, kept), body_digest(column("canonical lines")).alias("canonical digest"), F.array_sort(F.array_distinct(
         F.filter(F.transform(column("canonical lines"), lambda line: F.try_element_at(named, line)), lambda x: x.isNotNull()))).alias("canonical notices"))
     found = rows.join(licences, rows["canonical digest"] == licences["of_digest"], "left")
     return found.select(*(rows[c] for c in kept), F.struct(

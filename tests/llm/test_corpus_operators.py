@@ -301,3 +301,34 @@ def test_long_licences(spark, licence):
     docs = [(0, " ".join(text.upper().split(" ")).replace("\n", "\r\n"), None), (1, text[:len(text) // 2], None)]
     rows = licences.scan_licences(spark.createDataFrame(docs, SCHEMA), known).orderBy("doc_id").collect()
     assert [r.licences.whole for r in rows] == [licence, None]
+
+
+def test_usual_forms_of_short_licences(spark):
+    known = licences.known_licences(spark)
+    text = {r.licence: r.text for r in known.collect()}
+    mit, bsd = text["MIT"], text["BSD-3-Clause"]
+    assert mit.startswith("MIT License\n") and "Neither the name of the copyright holder nor" in bsd
+    docs = [(0, mit.replace("MIT License", "The MIT License (MIT)", 1), None), (1, mit.removeprefix("MIT License\n"), None),
+            (2, bsd.replace("Neither the name of the copyright holder nor", "Neither the name of Birch & Alder, Inc. nor"), None),
+            (3, "MIT License", None), (4, "Neither the name of a nor b", None)]
+    rows = licences.scan_licences(spark.createDataFrame(docs, SCHEMA), known).orderBy("doc_id").collect()
+    assert [r.licences.whole for r in rows] == ["MIT", "MIT", "BSD-3-Clause", None, None]
+
+
+def test_vocabularies_that_end_alike_are_told_apart(spark):
+    letters = {bytes([b]): b for b in range(256)}
+    ends = {b"yy": 258, b"yz": 259, b"zz": 260}
+    docs = spark.createDataFrame([(1, "abcd", None)], SCHEMA).coalesce(1)
+    for first, ids in ((b"ab", [256, 257]), (b"bc", [97, 256, 100])):
+        ranks = letters | {first: 256, b"cd": 257} | ends
+        packed = byte_bpe.encode_texts(docs, ranks).first().encoded.ids
+        assert np.frombuffer(packed, "<u4").tolist() == ids
+
+
+def test_many_items_with_one_prompt_build_fast():
+    from time import process_time
+    prompt = decontaminate.words_of("answer the question below and give your reasons in full sentences please now")
+    began = process_time()
+    items = decontaminate.Items([(str(i), [*prompt, b"q%d" % i]) for i in range(50_000)], 10)
+    assert process_time() - began < 60
+    assert len(items.search(prompt)[1]) == 50_000
