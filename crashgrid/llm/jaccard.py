@@ -31,9 +31,9 @@ from crashgrid.operators.components import connected_components
 from crashgrid.session import materialize
 
 TOKEN_BYTES = 6  # of a shingle's hash
-SLICE_TOKENS = 2_000_000  # tokens of the documents that are packed together
-RANGE_BYTES = 32_000_000  # texts whose tokens are counted together
-REMEMBERED_WORDS = 500_000
+SLICE_TOKENS = 1_000_000  # tokens of the documents that are packed together
+RANGE_BYTES = 16_000_000  # texts whose tokens are counted together
+REMEMBERED_WORDS = 300_000
 TILE_DOCS, TILE_TOKENS = 256, 1_000_000
 VOCABULARY = 8_192  # tokens compared at once
 # Odd factors, each of which puts the tokens in another order.
