@@ -34,6 +34,7 @@ TOKEN_BYTES = 6  # of a shingle's hash
 SLICE_TOKENS = 1_000_000  # tokens of the documents that are packed together
 RANGE_BYTES = 16_000_000  # texts whose tokens are counted together
 REMEMBERED_WORDS = 300_000
+MOST_SEEN = 255  # documents of a token that are told apart when tokens are put in order
 TILE_DOCS, TILE_TOKENS = 256, 1_000_000
 VOCABULARY = 8_192  # tokens compared at once
 # Odd factors, each of which puts the tokens in another order.
@@ -51,6 +52,15 @@ def unpack(data: bytes | None) -> np.ndarray:
     return np.pad(parts, ((0, 0), (0, 8 - TOKEN_BYTES))).view("<u8").ravel()
 
 
+def pack_refs(refs: np.ndarray) -> bytes:
+    """Numbers of documents in a slice, high and low bytes apart, as sorted ones then compress well."""
+    return refs.astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def unpack_refs(data: bytes | None) -> np.ndarray:
+    return np.frombuffer(data or b"", np.uint8).reshape(2, -1).T.copy().view("<u2").ravel()
+
+
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxh64_intdigest(word)
@@ -88,7 +98,7 @@ def _packing(shingle: int, ranges: int, carried: pa.DataType):
         refs = np.repeat(np.arange(len(sets)), list(map(len, sets)))
         distinct, at, seen = np.unique(tokens, return_inverse=True, return_counts=True)
         several = seen[at] > 1
-        rows = [(-1 - number, number, pack(tokens[several]), refs[several].astype("<u4").tobytes(), None, None, list(map(len, sets)))]
+        rows = [(-1 - number, number, pack(tokens[several]), pack_refs(refs[several]), None, None, list(map(len, sets)))]
         # Tokens that one document has, and those that several have, cut at the ends of the ranges.
         one, its = tokens[~several], refs[~several]
         place = (one.astype(np.float64) * (ranges / 2.0 ** (8 * TOKEN_BYTES))).astype(np.int64)
@@ -98,7 +108,7 @@ def _packing(shingle: int, ranges: int, carried: pa.DataType):
         shared_ends = np.searchsorted((shared.astype(np.float64) * (ranges / 2.0 ** (8 * TOKEN_BYTES))).astype(np.int64), np.arange(ranges + 1))
         for r in np.flatnonzero((np.diff(ends) > 0) | (np.diff(shared_ends) > 0)).tolist():
             mine, common = order[ends[r]:ends[r + 1]], slice(shared_ends[r], shared_ends[r + 1])
-            rows.append((r, number, pack(one[mine]), its[mine].astype("<u4").tobytes(), pack(shared[common]), times[common].tobytes(), None))
+            rows.append((r, number, pack(one[mine]), pack_refs(its[mine]), pack(shared[common]), times[common].tobytes(), None))
         types = [pa.int64(), pa.int64(), *[pa.binary()] * 4, pa.list_(pa.int64())]
         lists = pa.ListArray.from_arrays(pa.array([0] + [len(sets)] * len(rows), pa.int32()), pa.concat_arrays(docs))
         return pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*rows), types)), lists], [*names, "docs"])
@@ -112,7 +122,7 @@ def _packing(shingle: int, ranges: int, carried: pa.DataType):
                     hashes.clear()
                 sets.append(shingle_set(text.as_py(), shingle, hashes))
                 docs.append(batch.column(1).slice(i, 1))
-                held += len(sets[-1]) + 100
+                held += len(sets[-1]) + SLICE_TOKENS // 10_000 + 1  # so that documents are numbered in two bytes
                 if held > SLICE_TOKENS:
                     yield slice_rows(number, docs, sets)
                     number, docs, sets, held = number + 1, [], [], 0
@@ -123,21 +133,21 @@ def _packing(shingle: int, ranges: int, carried: pa.DataType):
 
 
 def _count_range(table: pa.Table) -> pa.Table:
-    """Send back to each slice the tokens of this range that more than one document has, with their number of documents."""
+    """Send back to each slice the tokens of this range that more than one document has, with their number of documents up to ``MOST_SEEN``."""
     if table["place"][0].as_py() < 0:
         return table.drop_columns("place")
     parts = table.select(["slice", "tokens", "refs", "shared", "seen"]).to_pylist()
     tokens, shared = [unpack(p["tokens"]) for p in parts], [unpack(p["shared"]) for p in parts]
     seen = [np.frombuffer(p["seen"], "<u4") for p in parts]
     distinct, at = np.unique(np.concatenate([*tokens, *shared]), return_inverse=True)
-    total = np.bincount(at, np.concatenate([np.ones(sum(map(len, tokens))), *seen]), len(distinct)).astype("<u4")[at]
+    total = np.bincount(at, np.concatenate([np.ones(sum(map(len, tokens))), *seen]), len(distinct)).clip(max=MOST_SEEN).astype(np.uint8)[at]
     rows, done, common = [], 0, sum(map(len, tokens))
     for part, own, ours in zip(parts, tokens, shared):
         times, again = total[done:done + len(own)], total[common:common + len(ours)]
         done, common = done + len(own), common + len(ours)
         keep = times > 1
         if keep.any() or len(ours):
-            rows.append((part["slice"], pack(own[keep]), np.frombuffer(part["refs"], "<u4")[keep].tobytes(), part["shared"],
+            rows.append((part["slice"], pack(own[keep]), pack_refs(unpack_refs(part["refs"])[keep]), part["shared"],
                          times[keep].tobytes() + again.tobytes(), None, None))
     schema = table.schema.remove(0)
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows else schema.empty_table()
@@ -150,16 +160,16 @@ def _gather(percent: int, schema: pa.Schema):
         own = next(i for i, p in enumerate(parts) if p["sizes"] is not None)
         docs = table["docs"].combine_chunks()[own].values
         number, sizes = parts[own]["slice"], parts[own]["sizes"]
-        local, refs = unpack(parts[own]["tokens"]), np.frombuffer(parts[own]["refs"], "<u4")
+        local, refs = unpack(parts[own]["tokens"]), unpack_refs(parts[own]["refs"])
         rest = [p for i, p in enumerate(parts) if i != own]
         found, shared = [unpack(p["tokens"]) for p in rest], [unpack(p["shared"]) for p in rest]
-        seen = [np.frombuffer(p["seen"], "<u4") for p in rest]
+        seen = [np.frombuffer(p["seen"] or b"", np.uint8) for p in rest]
         known = np.concatenate([local[:0], *shared])
         order = np.argsort(known)
-        times = np.concatenate([np.empty(0, "<u4"), *(s[len(f):] for s, f in zip(seen, found))])[order]
+        times = np.concatenate([np.empty(0, np.uint8), *(s[len(f):] for s, f in zip(seen, found))])[order]
         tokens = np.concatenate([local, *found])
         times = np.concatenate([times[np.searchsorted(known[order], local)], *(s[:len(f)] for s, f in zip(seen, found))])
-        refs = np.concatenate([refs, *(np.frombuffer(p["refs"], "<u4") for p in rest)])
+        refs = np.concatenate([refs, *(unpack_refs(p["refs"]) for p in rest)])
         order = np.lexsort((tokens, times, refs))
         ends = np.searchsorted(refs[order], np.arange(len(sizes) + 1))
         sets, prefixes = [], []
