@@ -135,9 +135,3 @@ def local_calendar(ts: Column, zone: str = LOCAL_ZONE) -> dict[str, Column]:
         "pct_is_weekend": is_weekend_dow(dow),
         "pct_is_rush_hour": rush_from_hour(hour),
     }
-
-
-def stamp(df, time_col: str = "event_time"):
-    """Add ``event_minute`` (event time truncated to the minute) and the processing time."""
-    return df.withColumns({"event_minute": F.date_trunc("minute", F.col(time_col)),
-                           "processing_time": F.current_timestamp()})

@@ -127,8 +127,3 @@ def standardize_names(df: DataFrame, overrides: dict[str, str] | None = None) ->
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Lenient casts: a value that does not convert becomes null instead of failing the job."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})
-
-
-def dedupe(df: DataFrame) -> DataFrame:
-    """Whole-row duplicates removed (nulls compare equal)."""
-    return df.dropDuplicates()

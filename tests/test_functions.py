@@ -107,13 +107,11 @@ def test_standardize_names_and_lenient_casts(spark):
     assert bad["year"] is None
 
 
-def test_flags_and_dedupe(spark):
+def test_flags(spark):
     from crashgrid.functions.text import flag_if_equal
-    from crashgrid.operators.clean import dedupe
     df = spark.createDataFrame([("Yes", "yes"), ("yes", None), ("Yes", "yes")], "a string, b string")
     out = df.select(flag_if_equal(F.col("a"), "Yes").alias("a"), flag_if_equal(F.col("b"), "yes").alias("b")).collect()
     assert [(r["a"], r["b"]) for r in out] == [(1, 1), (0, 0), (1, 1)]
-    assert dedupe(df).count() == 2
 
 
 def test_site_csv_with_quoted_commas(spark, tmp_path):

@@ -109,3 +109,28 @@ def test_live_scores_match_batch_scores(spark, sample_dir):
         probs = [r["prob_low"], r["prob_moderate"], r["prob_high"]]
         assert math.isclose(sum(probs), 1.0, abs_tol=1e-9)
     assert streamed.select("predicted_level", *key).exceptAll(batch.select("predicted_level", *key)).count() == 0
+
+
+def test_tuning_marks_the_best_setting(spark, sample_dir):
+    grid = [{"numTrees": t, "maxDepth": d, "maxBins": 32} for t in (2, 4) for d in (1, 3)]
+    rows = models.risk_forest_tuning(spark, sample_dir, grid).collect()
+    assert [(r.num_trees, r.max_depth) for r in sorted(rows)] == [(2, 1), (2, 3), (4, 1), (4, 3)]
+    first = min(rows, key=lambda r: (-r.mean_accuracy, r.num_trees, r.max_depth, r.max_bins))
+    assert [r for r in rows if r.best] == [first] and 0 <= first.mean_accuracy <= 1
+
+
+def test_retrained_and_boosted_models_score_every_test_cell(spark, sample_dir):
+    test = {tuple(r) for r in models.train_test_split(spark, sample_dir).where("split = 'test'").select(*fx.KEY).collect()}
+    for scored in (models.top_feature_retrain(spark, sample_dir, k=4), models.boosted_risk_training(spark, sample_dir, rounds=2)):
+        rows = scored.collect()
+        assert len(rows) == len(test) and {tuple(r[c] for c in fx.KEY) for r in rows} == test
+        assert all(r.predicted_level in fx.LEVELS for r in rows)
+
+
+def test_folds_hold_all_cells_evenly(spark, sample_dir):
+    rows = {r.fold: r for r in models.stratified_fold_scores(spark, sample_dir, folds=3, rounds=1).collect()}
+    mean = rows.pop("mean")
+    sizes = [r["rows"] for r in rows.values()]
+    assert set(rows) == {"0", "1", "2"} and max(sizes) - min(sizes) <= 3
+    assert sum(sizes) == cells.cell_feature_rows(spark, sample_dir).count()
+    assert math.isclose(mean.accuracy, sum(r.accuracy for r in rows.values()) / 3)

@@ -143,7 +143,7 @@ def test_utf16_extract_round_trip(spark, tmp_path):
     assert [tuple(r) for r in df.collect()] == [("Saint-Étienne", 2019), ("ALDER", 2020)]
 
 
-def test_exact_cutoffs_match_brute_force(spark):
+def test_exact_cutoffs_of_many_distinct_scores(spark):
     rng = random.Random(5)
     for scores in ([rng.randint(0, 400) / 4 for _ in range(30_000)], [rng.gauss(0, 9) for _ in range(30_000)], [2.5], [None, 1.0, 1.0]):
         df = spark.createDataFrame([(s,) for s in scores], "risk_score double").repartition(5)
