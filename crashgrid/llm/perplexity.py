@@ -22,12 +22,16 @@ class Level:
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
+    """Discount for a count of 0, 1, 2 and 3 or more in a table of counts."""
+    return discounts_of(*(int((counts == c).sum()) for c in (1, 2, 3, 4)))
+
+
+def discounts_of(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     """Discount for a count of 0, 1, 2 and 3 or more, from how many n-grams occur one to four times.
 
     Small or saturated tables may lack such n-grams; a discount that cannot be
     estimated, or that would take away a whole count, is 0.5.
     """
-    n1, n2, n3, n4 = (int((counts == c).sum()) for c in (1, 2, 3, 4))
     found = [0.0, 0.5, 0.5, 0.5]
     if n1 and n2:
         y = n1 / (n1 + 2 * n2)
