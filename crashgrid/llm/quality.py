@@ -11,9 +11,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from crashgrid.llm.grams import count_grams
 from crashgrid.llm.perplexity import KneserNey
-from crashgrid.llm.rows import add_results, column, fresh_name
+from crashgrid.llm.rows import add_results, column, fresh_name, store
 from crashgrid.llm.word_pairs import text_log_p
-from crashgrid.session import materialize
 
 ORDER = 4
 SIGNS = b"#*$%&|<>"
@@ -52,8 +51,8 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
 def distinct_texts(keyed: DataFrame, digest: str, text: str) -> DataFrame:
     """``(digest, text)`` of each text once, nulls left out.  Only texts that have copies are shuffled."""
     rows = keyed.where(column(text).isNotNull()).select(column(digest).alias("digest"), column(text).alias("text"))
-    repeated = materialize(rows.groupBy("digest").count().where("count > 1").select("digest"))
-    copies = rows.join(repeated, "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
+    repeated = store(rows.groupBy("digest").count().where("count > 1").select("digest"))
+    copies = store(rows.join(repeated, "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text")))
     return rows.join(repeated, "digest", "left_anti").unionByName(copies)
 
 
@@ -93,8 +92,8 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", name:
     group, digest, log_p = (fresh_name(docs, c) for c in ("band_lang", "band_text", "band_log_p"))
     keyed = docs.withColumns({group: column(lang).cast("string"), digest: F.xxhash64(column(text))})
     texts = distinct_texts(keyed, digest, text)
-    scores = materialize(text_log_p(texts, fit_spelling(texts, order))).select(F.col("text_id").alias(digest), F.col("log_p").alias(log_p))
-    counted = materialize(count_texts(keyed, text, name, [*kept, group, digest]))
+    scores = store(text_log_p(texts, fit_spelling(texts, order))).select(F.col("text_id").alias(digest), F.col("log_p").alias(log_p))
+    counted = store(count_texts(keyed, text, name, [*kept, group, digest]))
     # Per character, the space after each word included.
     value = -column(log_p) / (column(name).word_chars + column(name).n_words)
     scored = counted.join(scores, digest, "left").withColumn(name, column(name).withField("log_perplexity", value))
@@ -105,7 +104,7 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", name:
     low, high = (F.percentile_approx("value", q, 1000) for q in (0.25, 0.75))
     reach = width * F.greatest(F.col("high") - F.col("low"), F.lit(LEAST_SPREAD))
     # Stored, so that Spark sees the table's size and broadcasts it only while it is small.
-    bands = materialize(values.groupBy("of_lang").agg(low.alias("low"), high.alias("high")).select(
+    bands = store(values.groupBy("of_lang").agg(low.alias("low"), high.alias("high")).select(
         "of_lang", (F.col("low") - reach).alias("from"), (F.col("high") + reach).alias("to")))
     inside = found.log_perplexity.between(bands["from"], bands["to"])
     return scored.join(bands, scored[group].eqNullSafe(bands["of_lang"]), "left").select(

@@ -29,7 +29,7 @@ from xxhash import xxh64_intdigest
 
 from crashgrid.llm.grams import grams, symbols
 from crashgrid.llm.perplexity import KneserNey, discounts_of
-from crashgrid.session import materialize
+from crashgrid.llm.rows import store
 
 SLICE_WORDS = 2_000_000  # words of the texts that are packed together
 RANGE_BYTES = 64_000_000  # texts whose pairs are counted together
@@ -240,10 +240,10 @@ def text_log_p(texts: DataFrame, spelling: KneserNey, range_bytes: int = RANGE_B
     """
     context, total = texts.sparkSession.sparkContext, texts.agg(F.sum(F.octet_length(F.col(texts.columns[1])))).first()[0] or 0
     ranges = total // range_bytes + 1
-    packed = materialize(texts.mapInArrow(_pack(context.broadcast(spelling), arrow(SLICE)), SLICE))
+    packed = store(texts.mapInArrow(_pack(context.broadcast(spelling), arrow(SLICE)), SLICE))
     frequent = context.broadcast(frequent_words(packed, ranges))
     sent = packed.select("slice", "sizes", "words", "hashes").mapInArrow(_send(frequent, ranges, arrow(SENT)), SENT)
-    counted = materialize(sent.groupBy("place").applyInArrow(_count(frequent, arrow(COUNTED)), COUNTED))
+    counted = store(sent.groupBy("place").applyInArrow(_count(frequent, arrow(COUNTED)), COUNTED))
     # One row for each frequent word, of which there are at most two for each range.
     sums = counted.select(F.inline("sums")).groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", "once", "twice", "more"))).collect()
     seen = counted.agg(*(F.sum(F.col("seen")[i]) for i in range(4))).first()
