@@ -32,8 +32,9 @@ from crashgrid.llm.perplexity import KneserNey, discounts_of
 from crashgrid.llm.rows import store
 
 SLICE_WORDS = 2_000_000  # words of the texts that are packed together
-RANGE_BYTES = 64_000_000  # texts whose pairs are counted together
+RANGE_BYTES = 32_000_000  # texts whose pairs are counted together
 SPELLED = 100_000  # words spelled at once
+STEPS = 64  # in which a word's spelling is rounded, for each unit of log probability
 HASH_BITS = 48
 LOW = np.uint64(32)
 START = b""  # stands before the first word of a text
@@ -72,12 +73,12 @@ def split_words(text: str) -> list[bytes]:
 
 
 def spell(words: list[bytes], model: KneserNey) -> np.ndarray:
-    """Log probability of each word's letters and of its end."""
+    """Log probability of each word's letters and of its end, rounded to ``1 / STEPS``."""
     order, found = len(model.levels), [np.empty(0)]
     for i in range(0, len(words), SPELLED):
         folded, starts = symbols([w.decode() for w in words[i:i + SPELLED]], order - 1)
         found.append(np.add.reduceat(model.log_p(grams(folded, order)).astype(np.float64), starts))
-    return np.concatenate(found)
+    return np.round(np.concatenate(found) * STEPS) / STEPS
 
 
 def pairs_of(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -111,9 +112,9 @@ def _pack(spelling, schema: pa.Schema):
             order = np.argsort(hashes, kind="stable")
             rank = np.empty(len(words), np.uint64)
             rank[order] = np.arange(len(words), dtype=np.uint64)
-            letters = spell(words, model)[order].astype("<f4")
+            letters = -STEPS * spell(words, model)[order]
             return batch_of([(number, keys, list(map(len, parts)), squeeze(rank[np.concatenate(parts)]),
-                              squeeze_sorted(hashes[order]), zstandard.compress(letters.tobytes()))], schema)
+                              squeeze_sorted(hashes[order]), squeeze(letters))], schema)
 
         known, keys, parts, held = defaultdict(count().__next__), [], [], 0
         for batch in batches:
@@ -204,7 +205,7 @@ def _score(totals, taken: np.ndarray, schema: pa.Schema):
         sizes = np.array(own["sizes"])
         pairs, same = np.unique(pairs_of(expand(own["words"]), sizes), return_inverse=True)
         first, second = (pairs >> LOW).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        spelling = np.frombuffer(zstandard.decompress(own["spelling"]), "<f4").astype(np.float64)
+        spelling = expand(own["spelling"]) / -STEPS
         times, sums = np.zeros(len(pairs), np.int64), np.ones((4, len(spelling)))
         for part in parts:
             if part["at"] is not None:
