@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from crashgrid.session import materialize
-
 SLICE_BYTES = 2_000_000
-FILE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def column(name: str) -> Column:
@@ -36,17 +33,6 @@ def fresh_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def store(df: DataFrame) -> DataFrame:
-    """``df`` written once and read back.  The shuffle files behind it go as soon as it is written."""
-    conf = df.sparkSession.conf
-    before = conf.get(FILE_CLEANUP, "false")
-    conf.set(FILE_CLEANUP, "true")
-    try:
-        return materialize(df)
-    finally:
-        conf.set(FILE_CLEANUP, before)
-
-
 def slices(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a slice's texts hold about ``SLICE_BYTES``; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)
