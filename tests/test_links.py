@@ -6,7 +6,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from crashgrid.operators import link, nearest, risk
+from crashgrid.operators import clean, link, nearest, risk
 from crashgrid.plans import cells, claims
 
 KEYS = "municipality string, year int, month string, region string, crash_configuration string, total_casualty int, pedestrian boolean, crash_severity string"
@@ -31,6 +31,26 @@ def test_closest_police_keys_equal_brute_force(spark):
         assert sorted(map(str, ((tuple(r[:8]), tuple(r.failed_keys)) for r in found))) == sorted(map(str, plain(police)))
 
 
+def stored_reports(spark, tmp_path):
+    """Location, factors and entity rows in files that are far smaller than the rows in memory."""
+    columns = {*clean.REPORT_KEYS, *clean.FACTOR_FLAGS, *clean.ENTITY_KEYS, *link.ENTITY_EXTRAS, "municipality"}
+    spark.range(50).select(*(F.lit("same").alias(c) for c in sorted(columns))).write.parquet(str(tmp_path / "reports"))
+    return [spark.read.parquet(str(tmp_path / "reports")) for _ in range(3)]
+
+
+def planned(rows, capsys):
+    capsys.readouterr()
+    rows.explain()
+    return capsys.readouterr().out
+
+
+def test_linked_reports_are_not_gathered_on_the_driver(spark, tmp_path, capsys):
+    location, factors, _ = stored_reports(spark, tmp_path)
+    linked = link.link_reports(location, factors)
+    assert "Broadcast" not in planned(linked, capsys)
+    assert linked.count() == 50 * 50
+
+
 def test_claims_without_police_are_those_without_matches(spark, sample_dir):
     rows = claims.claims_without_police(spark, sample_dir).collect()
     unmatched = claims.claims_police_link(spark, sample_dir).where("police_matches = 0").count()
