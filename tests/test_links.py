@@ -51,6 +51,12 @@ def test_linked_reports_are_not_gathered_on_the_driver(spark, tmp_path, capsys):
     assert linked.count() == 50 * 50
 
 
+def test_linked_entities_are_not_gathered_on_the_driver(spark, tmp_path, capsys):
+    linked = link.link_entities(*stored_reports(spark, tmp_path))
+    assert "Broadcast" not in planned(linked, capsys)
+    assert linked.count() == 1
+
+
 def test_claims_without_police_are_those_without_matches(spark, sample_dir):
     rows = claims.claims_without_police(spark, sample_dir).collect()
     unmatched = claims.claims_police_link(spark, sample_dir).where("police_matches = 0").count()
