@@ -57,6 +57,12 @@ def test_linked_entities_are_not_gathered_on_the_driver(spark, tmp_path, capsys)
     assert linked.count() == 1
 
 
+def test_counted_links_are_not_gathered_on_the_driver(spark, tmp_path, capsys):
+    counted = link.count_entity_links(*stored_reports(spark, tmp_path), ["damage_severity"])
+    assert "Broadcast" not in planned(counted, capsys)
+    assert [r.links for r in counted.collect()] == [1]
+
+
 def test_claims_without_police_are_those_without_matches(spark, sample_dir):
     rows = claims.claims_without_police(spark, sample_dir).collect()
     unmatched = claims.claims_police_link(spark, sample_dir).where("police_matches = 0").count()
