@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from crashgrid.ml import features as fx
-from crashgrid.ml import metrics
+from crashgrid.ml import metrics, nested, train
 from crashgrid.plans import cells, models
 
 
@@ -134,3 +136,23 @@ def test_folds_hold_all_cells_evenly(spark, sample_dir):
     assert set(rows) == {"0", "1", "2"} and max(sizes) - min(sizes) <= 3
     assert sum(sizes) == cells.cell_feature_rows(spark, sample_dir).count()
     assert math.isclose(mean.accuracy, sum(r.accuracy for r in rows.values()) / 3)
+
+
+def test_a_cut_forest_is_the_one_grown_to_that_depth(spark, sample_dir):
+    rows = fx.with_label(cells.labelled_cells(spark, sample_dir)).persist()
+    data = Pipeline(stages=fx.preprocessing()).fit(rows).transform(rows).select("features", "label").persist()
+    nodes = nested.read_nodes(spark, train.forest(6, 8).fit(data))
+    values = np.array([r.features.toArray() for r in data.collect()])
+    for depth in (1, 3, 8):
+        own = train.forest(6, depth).fit(data).transform(data).select("prediction").collect()
+        (_, found), = nested.predictions(nodes, nested.ends_at(nodes, depth), values, {6})
+        assert found.tolist() == [r.prediction for r in own]
+
+
+def test_tuning_fits_one_forest_for_each_fold_and_bin_count(spark, sample_dir, monkeypatch):
+    fits, pipeline = [], train.forest_pipeline
+    monkeypatch.setattr(train, "forest_pipeline", lambda **params: fits.append(params) or pipeline(**params))
+    grid = [{"numTrees": t, "maxDepth": d, "maxBins": b} for t in (1, 2) for d in (1, 2) for b in (8, 16)]
+    means, best, _ = train.tune_forest(cells.labelled_cells(spark, sample_dir), grid, folds=2)
+    assert len(means) == len(grid) and means[best] == max(means) > 0
+    assert len(fits) == 2 * 2 + 1
