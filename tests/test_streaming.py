@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from crashgrid.operators import serving
 from crashgrid.plans import cells, feeds, live
+from crashgrid.session import run_path
+from crashgrid.sources import feeds as feeds_source
 from crashgrid.streaming import jobs, store
 
 
@@ -190,3 +192,14 @@ def test_broker_source_needs_the_kafka_connector(spark, sample_dir):
 def test_rollup_of_stored_windows(spark, sample_dir):
     stored = live.traffic_minute_windows(spark, sample_dir)
     assert_same(cells.traffic_cell_rollup(spark, sample_dir, stored), cells.traffic_cell_rollup(spark, sample_dir))
+
+
+def test_sliding_windows_get_more_partitions_for_a_larger_topic(spark, sample_dir, monkeypatch):
+    expected = live.sliding_traffic_windows(spark, sample_dir)
+    monkeypatch.setattr(jobs, "TASK_BYTES", feeds_source.stored_bytes(spark, sample_dir, "traffic_messages") // 9)
+    run = f"wide-{time.time_ns()}"
+    found = live.sliding_traffic_windows(spark, sample_dir, run=run)
+    state = os.path.join(run_path(spark, sample_dir, "sliding_traffic_windows", run), "checkpoint", "state", "0")
+    assert len([d for d in os.listdir(state) if d.isdigit()]) >= 9 > spark.sparkContext.defaultParallelism
+    assert found.count() == expected.count() > 0
+    assert found.exceptAll(expected).count() == 0
