@@ -3,7 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``.  ``docs`` has the columns
 of the ``documents`` table, and so has the result of every stage but the last.
 ``run`` writes what each stage returns to the shared folder and reads it for the
-next one, so a lost executor never costs more than one stage.
+next one, so a lost executor never costs more than one stage.  What a stage has
+shuffled is deleted before the next one begins.
 """
 
 from __future__ import annotations
@@ -15,10 +16,9 @@ from crashgrid.llm.byte_bpe import encode_texts
 from crashgrid.llm.decontaminate import find_leaks
 from crashgrid.llm.languages import detect_languages, fit_languages
 from crashgrid.llm.quality import judge_quality
-from crashgrid.llm.rows import column, fresh_name
+from crashgrid.llm.rows import column, fresh_name, store as materialize
 from crashgrid.llm.simhash import first_of_each_group
 from crashgrid.llm.vocabulary import RANK_FILE, read_ranks, tokenizer_file
-from crashgrid.session import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,3 +88,13 @@ def test_results_stand_beside_columns_of_the_same_names(spark, folder):
     for found in made:
         assert found.columns == [*docs.columns, "new"]
         assert found.where("licence = 'own' and `group` = 'own' and start = 'own'").count() == docs.count()
+
+
+def test_what_a_stage_shuffled_is_deleted_after_it(spark, folder, monkeypatch):
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    shuffled = lambda: {f for f in env.blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("dealt anew", lambda spark, docs, path: docs.repartition(3))])
+    before = shuffled()
+    stored = corpus_pipeline.run(spark, folder[0])
+    assert shuffled() <= before
+    assert stored.count() > 0
